@@ -10,6 +10,14 @@ Every function takes and returns DataFrames (or runs a Spark job) so that Cataly
 plans the work; nothing is collected to the driver.
 """
 
-from clickwise.settings import ActivitySettings, DEFAULTS
+import sys
+
+from pyspark import cloudpickle
+
+from clickwise.settings import DEFAULTS, ActivitySettings
+
+# Functions run inside Python workers (pandas map functions, stateful stream handlers)
+# are shipped by value, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 __all__ = ["ActivitySettings", "DEFAULTS"]

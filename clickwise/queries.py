@@ -2,31 +2,374 @@
 under ``base_dir`` and returns the query's DataFrame.
 
 These are the entry points a scheduler or notebook calls; the logic lives in the
-operator, plan and streaming modules.
+operator, plan and streaming modules. Jobs that write reports or stored tables put
+them in a fresh run folder under the session's shared checkpoint folder and return
+DataFrames that read what they wrote.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from clickwise.functions.time import HOUR_MS, floor_to
+from clickwise.operators import (
+    activity,
+    behaviour,
+    delivery,
+    encode,
+    lateness,
+    network,
+    reviews,
+    sketches,
+    traffic,
+    window_profiles,
+)
+from clickwise.plans import reports, upserts
+from clickwise.sources import click_log, synthetic, tables
+from clickwise.workspace import new_run_dir
 
-from clickwise.operators import activity
-from clickwise.sources import click_log, tables
+# Default backfill range: window ends from 2026-04-07 00:00 to 06:00 UTC, as epoch ms.
+BACKFILL_FROM_MS = 1_775_520_000_000
+BACKFILL_TO_MS = 1_775_541_600_000
 
 
+# ---- parsing and clicks -------------------------------------------------------------
+
 def parsed_log(spark: SparkSession, base_dir: str) -> DataFrame:
     return click_log.parse_clicks(tables.log_lines(spark, base_dir))
 
 
+def parsed_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
+    return click_log.parsed_with_arrival(tables.log_lines(spark, base_dir))
+
+
+def valid_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    return parsed_arrivals(spark, base_dir).filter("is_valid")
+
+
 def parse_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every raw log line parsed into typed click fields with a validity flag."""
     return parsed_log(spark, base_dir)
 
 
+def quarantine_invalid_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw lines that cannot yield a click, with the first reason."""
+    return click_log.quarantine_invalid_lines(tables.log_lines(spark, base_dir))
+
+
 def signed_in_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid clicks of signed-in accounts as weighted events."""
     return activity.signed_in_clicks(parsed_log(spark, base_dir))
 
 
 def window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per-account sliding-window click counts with the activity flag (the rows of the reports)."""
+    """Per-account sliding-window click counts with the activity flag."""
     return activity.window_counts(signed_in_clicks(spark, base_dir))
+
+
+def validate_click_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed click rows with cleaned account text and the first problem of uncountable rows."""
+    checked = activity.typed_click_validity(tables.click_events(spark, base_dir))
+    return checked.select("host", "host_sequence", "received_at", "account_clean", "event_time", "problem")
+
+
+def encode_click_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed clicks exported as compact JSON log lines."""
+    return encode.encode_click_log(tables.click_events(spark, base_dir))
+
+
+def typed_signed_in(spark: SparkSession, base_dir: str) -> DataFrame:
+    return activity.typed_signed_in_clicks(tables.click_events(spark, base_dir))
+
+
+# ---- window counts and their profiles -----------------------------------------------
+
+def minute_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clicks per signed-in account and UTC minute."""
+    return activity.minute_counts(signed_in_clicks(spark, base_dir))
+
+
+def high_activity_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accounts with ten or more clicks in a window, once per such window."""
+    return activity.account_ids(activity.high_activity(window_counts(spark, base_dir)))
+
+
+def low_activity_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accounts with one to nine clicks in a window, once per such window."""
+    return activity.account_ids(activity.low_activity(window_counts(spark, base_dir)))
+
+
+def top_accounts_per_window(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten busiest accounts of every window."""
+    return window_profiles.top_accounts_per_window(window_counts(spark, base_dir))
+
+
+def activity_streaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs of consecutive active windows per account."""
+    return window_profiles.activity_streaks(window_counts(spark, base_dir))
+
+
+def threshold_crossings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Windows where an account becomes highly active."""
+    return window_profiles.threshold_crossings(window_counts(spark, base_dir))
+
+
+def peak_window_per_account(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-account busiest window and activity profile."""
+    return window_profiles.peak_window_per_account(window_counts(spark, base_dir))
+
+
+def window_activity_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-window active and other accounts and clicks."""
+    return window_profiles.window_activity_summary(window_counts(spark, base_dir))
+
+
+def approx_window_count_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly approximate percentiles of window counts."""
+    return window_profiles.window_count_quantiles(window_counts(spark, base_dir))
+
+
+def deduplicated_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Window counts of distinct typed clicks (redeliveries and copies removed)."""
+    distinct = delivery.deduplicate_clicks(tables.click_events(spark, base_dir))
+    return activity.window_counts(activity.typed_signed_in_clicks(distinct))
+
+
+# ---- report jobs ----------------------------------------------------------------------
+
+def _report_dirs(spark: SparkSession, label: str) -> tuple[str, str, str, str]:
+    run = new_run_dir(spark, label)
+    return tuple(os.path.join(run, p) for p in ("all", "more", "less", "checkpoint"))  # type: ignore[return-value]
+
+
+def activity_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole batch report job over the raw log; returns the stored window counts."""
+    all_dir, more_dir, less_dir, ckpt = _report_dirs(spark, "activity-reports")
+    return reports.activity_reports(tables.log_lines(spark, base_dir), all_dir, more_dir, less_dir, ckpt)
+
+
+def typed_activity_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole batch report job over the typed click table."""
+    all_dir, more_dir, less_dir, ckpt = _report_dirs(spark, "typed-activity-reports")
+    return reports.typed_activity_reports(tables.click_events(spark, base_dir), all_dir, more_dir, less_dir, ckpt)
+
+
+def backfill_activity_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Report rows with window ends in the backfill range; only those bucket folders are rewritten."""
+    all_dir, more_dir, less_dir, ckpt = _report_dirs(spark, "backfill")
+    lines = tables.log_lines(spark, base_dir)
+    rng = (F.timestamp_millis(F.lit(BACKFILL_FROM_MS)), F.timestamp_millis(F.lit(BACKFILL_TO_MS)))
+    return reports.activity_reports(lines, all_dir, more_dir, less_dir, ckpt, window_end_range=rng)
+
+
+def count_report_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The all report's lines with their bucket folders."""
+    return reports.count_report_lines(window_counts(spark, base_dir))
+
+
+def id_report_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The more and less reports' id lines with report name and bucket folder."""
+    return reports.id_report_lines(window_counts(spark, base_dir))
+
+
+def read_report_folders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs the batch report job, then reads its three report folders back into typed rows."""
+    all_dir, more_dir, less_dir, ckpt = _report_dirs(spark, "report-folders")
+    reports.activity_reports(tables.log_lines(spark, base_dir), all_dir, more_dir, less_dir, ckpt)
+    return reports.read_report_folders(spark, all_dir, more_dir, less_dir)
+
+
+# ---- traffic -------------------------------------------------------------------------
+
+def daily_active_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct signed-in accounts and clicks per UTC day."""
+    return traffic.daily_active_accounts(signed_in_clicks(spark, base_dir))
+
+
+def anonymous_share_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of anonymous valid traffic per hour."""
+    return traffic.anonymous_share_by_hour(valid_log(spark, base_dir))
+
+
+def page_kind_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid traffic per hour and kind of page."""
+    return traffic.page_kind_counts(valid_log(spark, base_dir))
+
+
+def category_views(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Views per shop category."""
+    return traffic.category_views(valid_log(spark, base_dir), tables.page_categories(spark, base_dir))
+
+
+def search_term_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Search words per day, case folded."""
+    return traffic.search_term_counts(valid_log(spark, base_dir))
+
+
+def _signed_in_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    valid = valid_log(spark, base_dir)
+    return valid.filter(F.col("account_id") != F.lit("-1"))
+
+
+def page_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts of moves between kinds of page by signed-in visitors."""
+    return traffic.page_transitions(_signed_in_rows(spark, base_dir).select("line_id", "account_id", "event_time", "page"))
+
+
+def account_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sessions per signed-in account, split by over 30 minutes of inactivity."""
+    return traffic.account_sessions(signed_in_clicks(spark, base_dir))
+
+
+# ---- delivery and intake monitoring -----------------------------------------------
+
+def dedupe_log_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid parsed lines with redeliveries removed."""
+    return delivery.dedupe_log_clicks(parsed_log(spark, base_dir).filter("is_valid"))
+
+
+def deduplicate_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed clicks with redeliveries and copies removed."""
+    return delivery.deduplicate_clicks(tables.click_events(spark, base_dir))
+
+
+def host_sequence_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ranges of sequence numbers never received, per load balancer."""
+    return delivery.host_sequence_gaps(parsed_log(spark, base_dir))
+
+
+def duplicate_delivery_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Deliveries, clicks and repeats per host and day of receipt."""
+    return delivery.duplicate_delivery_report(parsed_arrivals(spark, base_dir))
+
+
+def late_arrival_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Arrival delay per host and hour of receipt."""
+    return delivery.late_arrival_report(valid_log(spark, base_dir))
+
+
+def clock_fault_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid lines with impossible event times."""
+    return delivery.clock_fault_lines(valid_log(spark, base_dir))
+
+
+def host_minute_volume(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines, valid lines and bytes per collector host and minute of arrival."""
+    return delivery.host_minute_volume(parsed_arrivals(spark, base_dir))
+
+
+def volume_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Minutes whose per-host volume departs sharply from the previous hour."""
+    return delivery.volume_anomalies(host_minute_volume(spark, base_dir))
+
+
+# ---- addresses ---------------------------------------------------------------------
+
+def _signed_in_ips(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _signed_in_rows(spark, base_dir).select("account_id", "user_ip", "event_time")
+
+
+def ip_account_sharing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Addresses used by several signed-in accounts."""
+    return network.ip_account_sharing(_signed_in_ips(spark, base_dir))
+
+
+def account_ip_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accounts linked through shared addresses, transitively."""
+    return network.account_ip_components(_signed_in_ips(spark, base_dir))
+
+
+# ---- sketches ----------------------------------------------------------------------
+
+def approx_distinct_accounts_per_window(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct signed-in accounts per sliding window."""
+    return sketches.approx_distinct_per_window(signed_in_clicks(spark, base_dir))
+
+
+def approx_daily_active_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct signed-in accounts per day across both click logs."""
+    raw = sketches.daily_account_sketches(signed_in_clicks(spark, base_dir), "log_lines")
+    typed = sketches.daily_account_sketches(typed_signed_in(spark, base_dir), "click_events")
+    return sketches.merge_daily_sketches(raw.unionByName(typed))
+
+
+def heavy_hitter_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The twenty accounts with most signed-in clicks, approximately counted in one pass."""
+    return sketches.heavy_hitters(signed_in_clicks(spark, base_dir))
+
+
+# ---- lateness ----------------------------------------------------------------------
+
+def replay_lateness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """On-time, late or dropped status of every signed-in click and window under the source's rules."""
+    return lateness.replay_lateness(parsed_log(spark, base_dir).filter("is_valid"))
+
+
+def revised_counts_replay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The sequence of counts a revising report job emits."""
+    return lateness.revised_counts(replay_lateness(spark, base_dir))
+
+
+# ---- merges into stored tables -----------------------------------------------------
+
+def _daily_batches(df: DataFrame, received: str = "received_at") -> DataFrame:
+    """Split rows into merge batches by UTC day of receipt (batch id = day start in ms)."""
+    return df.withColumn("batch_id", floor_to(F.unix_millis(received), 24 * HOUR_MS))
+
+
+def upsert_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Parsed lines merged day by day of receipt into a stored click table keyed by host and sequence."""
+    table = os.path.join(new_run_dir(spark, "upsert-clicks"), "clicks")
+    parsed = _daily_batches(parsed_arrivals(spark, base_dir))
+    return upserts.upsert_clicks(parsed, table)
+
+
+def upsert_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Signed-in clicks merged day by day of receipt into a stored window-count table."""
+    table = os.path.join(new_run_dir(spark, "upsert-counts"), "counts")
+    valid = valid_log(spark, base_dir).filter(F.col("account_id") != F.lit("-1"))
+    batches = _daily_batches(valid).select("account_id", "event_time", F.lit(1).cast("bigint").alias("weight"), "batch_id")
+    return upserts.upsert_window_counts(batches, table)
+
+
+# ---- reviews and models ------------------------------------------------------------
+
+def latest_review_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One current verdict per reviewed account."""
+    return reviews.latest_review_labels(tables.account_reviews(spark, base_dir))
+
+
+def _both_logs_signed_in(spark: SparkSession, base_dir: str) -> DataFrame:
+    raw = _signed_in_rows(spark, base_dir).select("account_id", "event_time", "page", "user_ip")
+    checked = activity.typed_click_validity(tables.click_events(spark, base_dir))
+    typed = checked.filter(F.col("problem").isNull() & (F.col("account_clean") != F.lit("-1"))).select(
+        F.col("account_clean").alias("account_id"), "event_time", "page", "user_ip"
+    )
+    return raw.unionByName(typed)
+
+
+def account_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    return behaviour.account_features(_both_logs_signed_in(spark, base_dir))
+
+
+def bot_account_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Automated-behaviour score of every signed-in account, learnt from analyst verdicts."""
+    feats = account_features(spark, base_dir).cache()
+    return behaviour.score_accounts(feats, latest_review_labels(spark, base_dir))
+
+
+def account_activity_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Behaviour clusters of signed-in accounts."""
+    return behaviour.cluster_accounts(account_features(spark, base_dir).cache())
+
+
+# ---- synthetic data ----------------------------------------------------------------
+
+def synthetic_click_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A seeded synthetic click log as large as the stored raw log, with the shop's categories."""
+    n = tables.read_table(spark, base_dir, tables.LOG_LINES).count()
+    ids = spark.range(n)
+    return synthetic.synthetic_clicks(ids, tables.page_categories(spark, base_dir))
