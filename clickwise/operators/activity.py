@@ -113,3 +113,25 @@ def windows_from_minutes(minutes: DataFrame, settings: ActivitySettings = DEFAUL
     """Sliding-window counts summed from per-minute counts (batch only: a stream would lose late minutes)."""
     as_events = minutes.select("account_id", F.col("minute_start").alias("event_time"), F.col("clicks").alias("weight"))
     return window_counts(as_events, settings)
+
+
+# Reference SQL (DuckDB) for the sliding-window counts of a typed click table ``click_events``:
+# trimmed accounts, anonymous and invalid rows dropped, each row in its ten one-minute-aligned windows.
+TYPED_WINDOW_COUNTS_SQL = r"""
+WITH clean AS (
+  SELECT regexp_replace(account_id, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS account_id, event_ms
+  FROM click_events
+  WHERE account_id IS NOT NULL AND event_ms IS NOT NULL
+), kept AS (
+  SELECT * FROM clean WHERE account_id <> '' AND account_id <> '-1'
+), expanded AS (
+  SELECT account_id, (CAST(floor(event_ms / 60000.0) AS BIGINT) - k) * 60000 AS start_ms
+  FROM kept, range(10) t(k)
+)
+SELECT account_id,
+       make_timestamp(start_ms * 1000) AS window_start,
+       make_timestamp((start_ms + 600000) * 1000) AS window_end,
+       CAST(count(*) AS BIGINT) AS event_count,
+       count(*) >= 10 AS is_active
+FROM expanded GROUP BY account_id, start_ms
+"""

@@ -15,3 +15,16 @@ def latest_review_labels(reviews: DataFrame) -> DataFrame:
     )
     verdict = F.when(F.col("lo") == F.col("hi"), F.col("lo")).otherwise(F.lit("unsure"))
     return at_latest.select("account_id", verdict.alias("verdict"), "reviewed_at", "reviews")
+
+
+# Reference SQL (DuckDB): the current verdict per account of ``account_reviews``.
+LATEST_REVIEW_LABELS_SQL = """
+WITH latest AS (
+  SELECT account_id, max(reviewed_at) AS reviewed_at, count(*) AS reviews FROM account_reviews GROUP BY account_id
+)
+SELECT l.account_id,
+       CASE WHEN min(r.verdict) = max(r.verdict) THEN min(r.verdict) ELSE 'unsure' END AS verdict,
+       l.reviewed_at, CAST(l.reviews AS BIGINT) AS reviews
+FROM latest l JOIN account_reviews r ON r.account_id = l.account_id AND r.reviewed_at = l.reviewed_at
+GROUP BY l.account_id, l.reviewed_at, l.reviews
+"""

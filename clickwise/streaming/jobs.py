@@ -84,7 +84,7 @@ def start_activity_reports(
     """Start the streaming report job: settled window counts (disorder plus lateness) written per
     micro-batch to the counts table and the three reports, and invalid or future-dated lines
     set aside in the quarantine table. Returns the two running queries."""
-    guard_fresh_start(spark, checkpoint, [all_dir, more_dir, less_dir, counts_dir])
+    guard_fresh_start(spark, os.path.join(checkpoint, "counts"), [all_dir, more_dir, less_dir, counts_dir])
     lines = read_landing(spark, landing, RAW_SCHEMA, files_per_batch)
     parsed = click_log.parsed_with_arrival(lines)
     valid = parsed.filter("is_valid")
