@@ -69,10 +69,10 @@ def account_features(clicks: DataFrame) -> DataFrame:
             F.log1p("clicks").alias("log_clicks"),
             F.log1p("active_minutes").alias("log_active_minutes"),
             F.col("days_active").cast("double").alias("days_active"),
-            (F.col("clicks") / F.col("active_minutes")).alias("clicks_per_minute"),
+            F.try_divide(F.col("clicks"), F.col("active_minutes")).alias("clicks_per_minute"),
             F.col("max_per_minute").cast("double").alias("max_per_minute"),
             F.log1p(F.coalesce(F.col("gap_mean"), F.lit(0.0)) / 1000).alias("log_gap_mean"),
-            F.coalesce(F.col("gap_sd") / F.col("gap_mean"), F.lit(1.0)).alias("gap_cv"),
+            F.coalesce(F.try_divide(F.col("gap_sd"), F.col("gap_mean")), F.lit(1.0)).alias("gap_cv"),
             F.coalesce(F.col("gap_share_regular"), F.lit(0.0)).alias("gap_share_regular"),
             F.col("ips").cast("double").alias("ips"),
             *[F.col(f"share_{k}") for k in KINDS],
