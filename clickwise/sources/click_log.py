@@ -60,21 +60,34 @@ def _fields(line: Column) -> list[Column]:
 
 
 def with_parsed_fields(lines: DataFrame) -> DataFrame:
-    """Add the typed click fields (and ``obj``, the parsed map) to a DataFrame holding a ``line`` column."""
+    """Add the typed click fields (and ``obj``, the parsed map) to a DataFrame holding a ``line`` column.
+
+    Two generator steps materialise the parsed map and then its raw field texts, so
+    filters placed above (on validity or account) reuse them instead of re-evaluating
+    the JSON parse or the key lookups.
+    """
     parsed = lines.select("*", *_fields(F.col("line")))
     obj = F.col("obj")
-    raw_account = field(obj, "user.accountId")
-    event_ms = integer_value(field(obj, "host.timestamp"))
-    account_id = strip_control(raw_account)
-    return parsed.select(
-        "*",
+    raw = F.struct(
         field(obj, "user.ip").alias("user_ip"),
-        account_id.alias("account_id"),
+        field(obj, "user.accountId").alias("_account"),
         field(obj, "page").alias("page"),
+        field(obj, "host.timestamp").alias("_timestamp"),
+        field(obj, "host").alias("host"),
+        field(obj, "host.sequence").alias("_sequence"),
+    )
+    fields = parsed.select("*", F.inline(F.array(raw)))
+    event_ms = integer_value(F.col("_timestamp"))
+    return fields.select(
+        *[c for c in lines.columns],
+        "obj",
+        "user_ip",
+        strip_control(F.col("_account")).alias("account_id"),
+        "page",
         event_ms.alias("event_ms"),
         F.timestamp_millis(event_ms).alias("event_time"),
-        field(obj, "host").alias("host"),
-        integer_value(field(obj, "host.sequence")).alias("host_sequence"),
+        "host",
+        integer_value(F.col("_sequence")).alias("host_sequence"),
     ).withColumn(
         "is_valid",
         F.coalesce(F.col("account_id").isNotNull() & (F.col("account_id") != "") & F.col("event_ms").isNotNull(), F.lit(False)),
