@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from clickwise.operators import delivery, network
+from clickwise.operators import delivery, components, network
 
 
 def test_sequence_gaps_brute_force(spark):
@@ -54,7 +54,7 @@ def test_components_long_chain_and_random(spark):
     edges = chain[::-1] + rand
     nodes = {x for e in edges for x in e} | {"z-alone"}
     df = spark.createDataFrame(edges + [("z-alone", "z-alone")] + [(n, n) for n in nodes], "src string, dst string")
-    got = {r.node: r.label for r in network.connected_components(df).collect()}
+    got = {r.node: r.label for r in components.connected_components(df).collect()}
     assert got == _union_find(edges, nodes)
 
 
