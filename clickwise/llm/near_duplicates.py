@@ -6,9 +6,7 @@ many samples differ, precisely where similarities are high (Mitzenmacher, Pagh a
 "Efficient Estimation for High Similarities using Odd Sketches", WWW 2014). Candidates that
 look similar by it are confirmed on their exact sets.
 
-Pairs within a group are never all listed. Equal sets are treated as one. Each band bucket
-first compares its members with the smallest one; only members that are still in another
-component than most of their bucket are then compared with the rest of it.
+Equal sets are treated as one, and pairs within a group are never all listed.
 """
 
 from __future__ import annotations
@@ -18,11 +16,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickwise.llm.buckets import different_bits, link_members, shared_buckets
 from clickwise.llm.text_arrays import Piece, find_words, mix, pieces, shingle_hashes
-from clickwise.operators.components import connected_components
 from clickwise.workspace import new_run_dir, write_and_reload
 
 MIN_SIMILARITY = 80
@@ -35,6 +33,11 @@ SKETCH_WORDS = 8
 MAX_DIFFERENT_BITS = 100
 """Bits of 512 that may differ. A pair at the limit differs in 50 on average, so this is five standard deviations more."""
 
+FULL_WORDS = 32
+"""Size of the bitmap of a full set. Two such bitmaps never differ in more bits than the sets
+differ in shingles, so a pair with too many different bits is no link for certain."""
+
+_FULL = [f"full{i}" for i in range(FULL_WORDS)]
 _PARITY = [f"parity{i}" for i in range(SKETCH_WORDS)]
 _RNG = np.random.default_rng(20)
 _XOR = _RNG.integers(0, 2**63, BANDS * BAND_ROWS, np.uint64)
@@ -100,89 +103,67 @@ def _sketch(documents: DataFrame, size: int) -> DataFrame:
 
 
 def _full_sets(documents: DataFrame, size: int) -> DataFrame:
+    """The distinct shingles of each document, and the parity bitmap of all of them."""
+    width = 64 * FULL_WORDS
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch.column("text")):
                 hashes, row = shingle_sets(piece, size)
                 first = np.searchsorted(row, np.arange(piece.rows + 1)).astype(np.int32)
-                sets = pa.ListArray.from_arrays(pa.array(first), pa.array(hashes.view(np.int64)))
-                ids = batch.column("doc_id")[piece.first_row : piece.first_row + piece.rows]
-                yield pa.record_batch({"doc_id": ids, "shingles": sets})
-
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, shingles array<long>")
-
+                bit = (hashes >> np.uint64(64 - 11)).astype(np.int64) + row * width
+                bits = (np.bincount(bit, minlength=piece.rows * width) & 1).astype(bool)
+                full = np.packbits(bits.reshape(piece.rows, -1), axis=1).view(np.int64)
+                columns = {
+                    "id": batch.column("doc_id")[piece.first_row : piece.first_row + piece.rows],
+                    "shingles": pa.ListArray.from_arrays(pa.array(first), pa.array(hashes.view(np.int64))),
+                }
+                columns |= {name: pa.array(np.ascontiguousarray(full[:, i])) for i, name in enumerate(_FULL)}
+                yield pa.record_batch(columns)
 
-def _different_bits(one: str, other: str) -> Column:
-    return sum((F.bit_count(F.col(f"{one}.{p}").bitwiseXOR(F.col(f"{other}.{p}"))) for p in _PARITY), F.lit(0))
+    schema = "id long, shingles array<long>, " + ", ".join(f"{name} long" for name in _FULL)
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Of the pairs (a, b), those whose full sets are similar enough, as src, dst."""
-    one = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a"))
-    other = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b"))
-    shared = F.size(F.array_intersect("of_a", "of_b"))
-    compared = pairs.join(one, "a").join(other, "b").select("a", "b", shared.alias("shared"), F.size("of_a").alias("n"), F.size("of_b").alias("m"))
-    similar = F.expr(f"100 * shared >= {MIN_SIMILARITY} * (n + m - shared)")
-    return compared.filter(similar).select(F.col("a").alias("src"), F.col("b").alias("dst"))
+    """Of the pairs (a, b), those whose full sets are similar enough."""
+    one = sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a"))
+    other = sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b"))
+    compared = pairs.join(one, "a").join(other, "b").select(
+        "a", "b", F.size(F.array_intersect("of_a", "of_b")).alias("shared"), F.size("of_a").alias("n"), F.size("of_b").alias("m")
+    )
+    return compared.filter(f"100 * shared >= {MIN_SIMILARITY} * (n + m - shared)").select("a", "b")
 
 
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5) -> DataFrame:
     """Group documents (doc_id, text) that are linked by similar sets of word shingles.
 
     Returns doc_id, n_shingles, component_id (the smallest id of the group) and kept (whether
-    that is the document itself). A text without words is linked with nothing, and neither is a
-    null one. Rows that repeat an id count as one document with the first of their sets.
+    that is the document itself). A null text or one without words is linked with nothing. Rows
+    that repeat an id are compared as one document, with one of their texts. Null ids are left out.
     """
     folder = new_run_dir(documents.sparkSession, "near-duplicates")
     store = lambda frame, name: write_and_reload(frame, os.path.join(folder, name))
     sketches = store(_sketch(documents.filter("doc_id is not null"), shingle_words), "sketches")
 
     same = ["n_shingles", "set_hash"]
-    leaders = store(sketches.filter("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("leader")), "leaders")
-    distinct = sketches.join(leaders.select(F.col("leader").alias("doc_id"), *same), ["doc_id", *same]).dropDuplicates(["doc_id"])
-    rows = distinct.select("doc_id", F.explode("bands").alias("bucket"))
-    buckets = store(
-        rows.groupBy("bucket").agg(F.min("doc_id").alias("center"), F.count(F.lit(1)).alias("n")).filter("n > 1"), "buckets"
+    leaders = store(sketches.filter("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("id")), "leaders")
+    distinct = sketches.withColumnRenamed("doc_id", "id").join(leaders, ["id", *same])
+    members = shared_buckets(distinct.select("id", F.explode("bands").alias("bucket")), folder)
+    wanted = members.select(F.col("id").alias("doc_id")).distinct()
+    sets = _full_sets(documents.join(wanted, "doc_id", "left_semi"), shingle_words)
+    sets = store(sets.join(distinct.select("id", "n_shingles", *_PARITY), "id").dropDuplicates(["id"]), "sets")
+
+    total = F.col("x.n_shingles") + F.col("y.n_shingles")
+    alike = (different_bits(_PARITY) <= MAX_DIFFERENT_BITS) & (
+        different_bits(_FULL) * (100 + MIN_SIMILARITY) <= total * (100 - MIN_SIMILARITY)
     )
-    members = store(rows.join(buckets, "bucket").select("bucket", "center", "doc_id"), "members")
-    bitmaps = store(distinct.select("doc_id", *_PARITY).join(members.select("doc_id").distinct(), "doc_id"), "bitmaps")
-    sets = store(_full_sets(documents.join(bitmaps.select("doc_id"), "doc_id", "left_semi"), shingle_words), "sets")
-    sets = sets.dropDuplicates(["doc_id"])
-
-    pairs = members.filter("doc_id != center").select(F.col("center").alias("a"), F.col("doc_id").alias("b")).distinct()
-    alike = _different_bits("x", "y") <= MAX_DIFFERENT_BITS
-    near = (
-        pairs.join(bitmaps.alias("x"), F.col("a") == F.col("x.doc_id"))
-        .join(bitmaps.alias("y"), (F.col("b") == F.col("y.doc_id")) & alike)
-        .select("a", "b")
-    )
-    links = store(_confirm(near, sets), "links")
-    nodes = bitmaps.select(F.col("doc_id").alias("src"), F.col("doc_id").alias("dst"))
-    labels = store(connected_components(links.union(nodes)), "labels")
-
-    placed = members.join(labels, members.doc_id == labels.node).select("bucket", "doc_id", "label")
-    sizes = placed.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("n"))
-    mixed = sizes.groupBy("bucket").agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.count(F.lit(1)).alias("labels"))
-    mixed = store(mixed.filter("labels > 1").select("bucket", "main"), "mixed")
-    open_rows = store(placed.join(mixed, "bucket").join(bitmaps, "doc_id"), "open")
-    x, y = open_rows.filter("label != main").alias("x"), open_rows.alias("y")
-    across = x.join(
-        y,
-        (F.col("x.bucket") == F.col("y.bucket"))
-        & (F.col("x.label") != F.col("y.label"))
-        & ((F.col("y.label") == F.col("y.main")) | (F.col("x.doc_id") < F.col("y.doc_id")))
-        & alike,
-    ).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
-    more = _confirm(across.distinct(), sets)
-    known = labels.select(F.col("node").alias("src"), F.col("label").alias("dst"))
-    labels = store(connected_components(known.union(more)), "groups")
-
-    of_leader = leaders.join(labels, leaders.leader == labels.node, "left").select(
-        *same, F.coalesce("label", "leader").alias("component_id")
-    )
-    of_leader = store(of_leader, "components")
-    found = sketches.select("doc_id", *same).join(of_leader, same, "left")
-    component = F.coalesce("component_id", "doc_id")
+    groups = link_members(members, sets.drop("shingles"), alike, lambda pairs: _confirm(pairs, sets))
+
+    components = leaders.join(groups, leaders.id == groups.node, "left")
+    components = store(components.select(*same, F.coalesce("label", "id").alias("component")), "components")
+    found = sketches.select("doc_id", *same).join(components, same, "left")
+    component = F.coalesce("component", "doc_id")
     return found.select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
 
 
