@@ -3,7 +3,7 @@
 Lines are compared by their normal form: lower case, digits as 0, punctuation and spacing left
 out. Equal forms are one line. Others are candidates when their SimHashes agree on a whole
 block of bits (pigeonhole: with fewer different bits than blocks, one block must agree), and
-are confirmed by edit distance. Of each group of linked lines one occurrence stays.
+are confirmed by their edit distance in words. Of each group of linked lines one occurrence stays.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ MIN_WORDS = 5
 """Shorter lines are never removed: headings and list items repeat by chance."""
 
 MIN_SIMILARITY = 0.8
-"""Share of the longer line's characters that an edit script must leave alone."""
+"""Share of the longer line's words that an edit script must leave alone."""
 
 BLOCKS, BLOCK_BITS = 8, 32
 MAX_DIFFERENT_BITS = 64
@@ -76,16 +76,13 @@ def simhash(words: Words) -> np.ndarray:
     if len(starts) == 0:
         return out
     line = words.row[starts]
-    whole = len(line) == len(np.unique(line))
+    groups = np.flatnonzero(np.diff(line, prepend=-1))
     for i in range(len(_HASHES)):
         hashes = mix(words.hash + np.uint64(i + 1))
         for shift in range(8):
             sums = np.add.reduceat((hashes >> np.uint64(shift)) & lanes, starts).view(np.uint8).reshape(-1, 8)
             counts = np.zeros((len(count), 8), np.int64)
-            if whole:
-                counts[line] = sums
-            else:
-                np.add.at(counts, line, sums)
+            counts[line[groups]] = np.add.reduceat(sums, groups, axis=0, dtype=np.int64)
             bits = (2 * counts > count[:, None]).astype(np.uint8)
             out[:, i] |= bits.view(np.uint64).ravel() << np.uint64(shift)
     return out
@@ -118,23 +115,24 @@ def _lines(documents: DataFrame) -> DataFrame:
 
 
 def _texts(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Normal form of the wanted lines (doc_id, lines): id, normal."""
+    """The wanted lines (doc_id, lines) with a character for each word, so that edits count words: id, codes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             asked = batch.column("lines").to_pylist()
             for piece in pieces(batch.column("text")):
                 lines, first = split_lines(piece)
-                keys = line_keys(find_words(lines)).view(np.int64)
+                words = find_words(lines)
+                keys = line_keys(words).view(np.int64)
+                codes = (words.hash % np.uint64(1 << 20)).astype("<u4") + 0x10000
                 found = {}
                 for row in range(piece.rows):
                     own = keys[first[row] : first[row + 1]]
                     for i in np.flatnonzero(np.isin(own, asked[piece.first_row + row])) + first[row]:
-                        text = lines.data[lines.offsets[i] : lines.offsets[i + 1]].tobytes()
-                        found[int(keys[i])] = b" ".join(text.split()).decode("utf-8", "replace")
-                yield pa.record_batch({"id": pa.array(list(found), pa.int64()), "normal": pa.array(list(found.values()), pa.string())})
+                        found[int(keys[i])] = codes[words.of(i)].tobytes().decode("utf-32-le")
+                yield pa.record_batch({"id": pa.array(list(found), pa.int64()), "codes": pa.array(list(found.values()), pa.string())})
 
-    return documents.join(wanted, "doc_id").select("text", "lines").mapInArrow(run, "id long, normal string")
+    return documents.join(wanted, "doc_id").select("text", "lines").mapInArrow(run, "id long, codes string")
 
 
 def _confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
