@@ -24,6 +24,7 @@ MIN_COSINE = 0.9
 PIVOTS = 256
 """Reference points, taken from the vectors themselves by a hash of their id. Every vector is indexed."""
 
+PIVOT_COSINE = 0.7
 NEAREST, SHARED = 6, 3
 BLOCK = 1024
 """Longer lists are dealt into blocks of about this size, and each pair of blocks is a task's work of its own."""
@@ -52,11 +53,17 @@ def unit_vectors(column: pa.Array, width: int | None = None) -> tuple[np.ndarray
 
 
 def choose_pivots(vectors: DataFrame, count: int = PIVOTS) -> np.ndarray:
-    """Distinct directions from a bounded sample of the vectors (vec_id, embedding)."""
+    """Directions that lie well apart, from a bounded sample of the vectors (vec_id, embedding).
+
+    Pivots close to each other would change places in the order of nearest ones at random.
+    """
     sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").select("embedding").limit(8 * count).toArrow()
     found, _ = unit_vectors(sample.column("embedding").combine_chunks()) if sample.num_rows else (np.zeros((0, 0)), None)
-    _, first = np.unique(found.round(6), axis=0, return_index=True)
-    return found[np.sort(first)[:count]]
+    chosen: list[int] = []
+    for i, vector in enumerate(found):
+        if len(chosen) < count and (not chosen or (found[chosen] @ vector).max() < PIVOT_COSINE):
+            chosen.append(i)
+    return found[chosen]
 
 
 def _describe(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
