@@ -3,8 +3,9 @@
 Spark's JSON reader stops after the first complete value and ignores whatever follows
 it, so a line such as ``{...}{...}`` or ``{...} junk`` would pass as one object. To accept
 only lines that are exactly one JSON object (surrounding white space allowed), the line
-is parsed inside a fixed envelope ``{"v":[<line>,{}]}``: anything after the object makes
-the envelope malformed or gives the array a length other than two. The object itself is
+is parsed as the first item of an array, followed by one that holds a hash of the line.
+Whatever else the line contains, also brackets that close the array early, keeps that
+second item from its place. The object itself is
 read as an ordered ``map<string,string>``: numbers keep their text, escapes are decoded,
 JSON null becomes a null value and an exactly repeated key keeps its later value.
 Keys then match case-insensitively, the later spelling winning.
@@ -20,7 +21,7 @@ from clickwise.functions.text import strip_control
 # The six keys of a click line, in the order the load balancers write them.
 CLICK_KEYS = ("user.ip", "user.accountId", "page", "host.timestamp", "host", "host.sequence")
 
-_ENVELOPE_SCHEMA = "struct<v:array<map<string,string>>>"
+_ITEMS_SCHEMA = "array<map<string,string>>"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -30,14 +31,19 @@ _STRICT_JSON = {
     "allowComments": "false",
     "mode": "PERMISSIVE",
 }
-_INTEGER_TEXT = r"^-?[0-9]+$"
+_INTEGER_TEXT = r"\A-?[0-9]+\z"
 
 
-def parse_object(line: Column) -> Column:
+def parse_items(line: Column) -> Column:
+    """The line as the first item of a parsed array; see ``only_object`` for what it must hold."""
+    end = F.concat(F.lit(',{"end":"'), F.xxhash64(line).cast("string"), F.lit('"}]'))
+    return F.from_json(F.concat(F.lit("["), line, end), _ITEMS_SCHEMA, _STRICT_JSON)
+
+
+def only_object(items: Column, line: Column) -> Column:
     """map<string,string> of the line's keys and values, or null unless the line is exactly one JSON object."""
-    envelope = F.from_json(F.concat(F.lit('{"v":['), line, F.lit(",{}]}")), _ENVELOPE_SCHEMA, _STRICT_JSON)
-    items = envelope.getField("v")
-    return F.when(F.size(items) == 2, items.getItem(0))
+    end = F.try_element_at(F.try_element_at(items, F.lit(2)), F.lit("end"))
+    return F.when((F.size(items) == 2) & (end == F.xxhash64(line).cast("string")), F.try_element_at(items, F.lit(1)))
 
 
 def field(obj: Column, key: str) -> Column:

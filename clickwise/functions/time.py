@@ -40,3 +40,8 @@ def minute_label(ms: Column) -> Column:
         F.lpad(F.floor(minute_of_day / 60).cast("string"), 2, "0"),
         F.lpad((minute_of_day % 60).cast("string"), 2, "0"),
     )
+
+
+def instant(ms: Column) -> Column:
+    """Timestamp of epoch milliseconds; null outside the years 1 to 9999, as for nanoseconds read as milliseconds."""
+    return F.when(ms.between(-62_135_596_800_000, 253_402_300_799_999), F.timestamp_millis(ms))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickwise.functions.text import strip_control
-from clickwise.functions.time import MINUTE_MS, floor_to
+from clickwise.functions.time import MINUTE_MS, floor_to, instant
 from clickwise.settings import DEFAULTS, ActivitySettings
 
 WINDOW_COLUMNS = ["account_id", "window_start", "window_end", "event_count", "is_active"]
@@ -25,7 +25,7 @@ def signed_in_clicks(parsed: DataFrame, settings: ActivitySettings = DEFAULTS) -
     trimmed, so a padded ``-1`` is anonymous too while ``-2`` and other ids are accounts.
     Every repeated line stays, each with weight 1.
     """
-    return parsed.filter(F.col("is_valid") & (F.col("account_id") != F.lit(settings.anonymous_id))).select(
+    return parsed.filter(F.col("is_valid") & F.col("event_time").isNotNull() & (F.col("account_id") != F.lit(settings.anonymous_id))).select(
         "line_id", "account_id", "event_time", F.lit(1).cast("bigint").alias("weight")
     )
 
@@ -39,14 +39,14 @@ def typed_click_validity(events: DataFrame) -> DataFrame:
         .when(F.col("event_ms").isNull(), F.lit("missing_time"))
     )
     return events.withColumn("account_clean", clean).withColumn(
-        "event_time", F.timestamp_millis(F.col("event_ms"))
+        "event_time", instant(F.col("event_ms"))
     ).withColumn("problem", problem)
 
 
 def typed_signed_in_clicks(events: DataFrame, settings: ActivitySettings = DEFAULTS) -> DataFrame:
     """Countable signed-in rows of a typed click table: ``account_id`` (trimmed), ``event_time``, ``weight``."""
     checked = typed_click_validity(events)
-    return checked.filter(F.col("problem").isNull() & (F.col("account_clean") != F.lit(settings.anonymous_id))).select(
+    return checked.filter(F.col("problem").isNull() & F.col("event_time").isNotNull() & (F.col("account_clean") != F.lit(settings.anonymous_id))).select(
         F.col("account_clean").alias("account_id"), "event_time", F.lit(1).cast("bigint").alias("weight")
     )
 

@@ -70,8 +70,7 @@ def _trim(counts: pd.Series, capacity: int) -> pd.Series:
     if len(counts) <= capacity:
         return counts
     cut = counts.nlargest(capacity + 1).iloc[-1]
-    kept = counts[counts > cut] - cut
-    return kept
+    return counts.nlargest(capacity) - cut
 
 
 def heavy_hitters(signed_in: DataFrame, top: int = 20, capacity: int = 2000) -> DataFrame:
@@ -85,7 +84,7 @@ def heavy_hitters(signed_in: DataFrame, top: int = 20, capacity: int = 2000) ->
     merged = partial.groupBy("account_id").agg(F.sum("n").alias("n")).cache()
     cut_row = merged.orderBy(F.col("n").desc()).offset(capacity).limit(1).collect()
     cut = cut_row[0]["n"] if cut_row else 0
-    best = merged.select("account_id", (F.col("n") - F.lit(cut)).alias("est")).filter(F.col("est") > 0)
+    best = merged.select("account_id", F.greatest(F.col("n") - F.lit(cut), F.lit(0)).alias("est"))
     ranked = best.orderBy(F.col("est").desc(), F.col("account_id")).limit(top)
     w = Window.orderBy(F.col("est").desc(), F.col("account_id"))
     return ranked.select(F.row_number().over(w).cast("int").alias("rank"), "account_id", F.col("est").cast("bigint").alias("est_clicks"))

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickwise.functions.json_fields import field, has_field, integer_value, parse_object
+from clickwise.functions.json_fields import field, has_field, integer_value, only_object, parse_items
 from clickwise.functions.text import strip_control
+from clickwise.functions.time import instant
 
 LINE_SCHEMA = T.StructType(
     [
@@ -54,11 +55,6 @@ def read_click_log(spark: SparkSession, path: str, stream: bool = False, max_fil
     return lines.select(F.input_file_name().alias("file_name"), F.col("value").alias("line"))
 
 
-def _fields(line: Column) -> list[Column]:
-    """One struct column per parsed line, computed by a generator so the JSON is parsed only once."""
-    return [F.inline(F.array(F.struct(parse_object(line).alias("obj"))))]
-
-
 def with_parsed_fields(lines: DataFrame) -> DataFrame:
     """Add the typed click fields (and ``obj``, the parsed map) to a DataFrame holding a ``line`` column.
 
@@ -66,7 +62,8 @@ def with_parsed_fields(lines: DataFrame) -> DataFrame:
     filters placed above (on validity or account) reuse them instead of re-evaluating
     the JSON parse or the key lookups.
     """
-    parsed = lines.select("*", *_fields(F.col("line")))
+    parsed = lines.select("*", F.inline(F.array(F.struct(parse_items(F.col("line")).alias("_items")))))
+    parsed = parsed.withColumn("obj", only_object(F.col("_items"), F.col("line")))
     obj = F.col("obj")
     raw = F.struct(
         field(obj, "user.ip").alias("user_ip"),
@@ -85,7 +82,7 @@ def with_parsed_fields(lines: DataFrame) -> DataFrame:
         strip_control(F.col("_account")).alias("account_id"),
         "page",
         event_ms.alias("event_ms"),
-        F.timestamp_millis(event_ms).alias("event_time"),
+        instant(event_ms).alias("event_time"),
         "host",
         integer_value(F.col("_sequence")).alias("host_sequence"),
     ).withColumn(

@@ -21,25 +21,12 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all task slots when its files give fewer splits than there are slots.
-
-    Large inputs already split into many more partitions than slots and pass through
-    unchanged; a small table stored as one unsplittable file would otherwise be parsed
-    by a single task.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
-        return df
-    return df.repartition(slots)
-
-
 def log_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return spread(read_table(spark, base_dir, LOG_LINES))
+    return read_table(spark, base_dir, LOG_LINES)
 
 
 def click_events(spark: SparkSession, base_dir: str) -> DataFrame:
-    return spread(read_table(spark, base_dir, CLICK_EVENTS))
+    return read_table(spark, base_dir, CLICK_EVENTS)
 
 
 def page_categories(spark: SparkSession, base_dir: str) -> DataFrame:
