@@ -1,4 +1,4 @@
-"""Parsing raw click lines: the reference job's parser cases plus malformed and odd lines.
+"""Parsing raw click lines: well-formed, malformed and odd ones.
 
 All lines below are made up for the tests.
 """
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from clickwise.operators.activity import signed_in_clicks
 from clickwise.sources.click_log import parse_clicks, quarantine_invalid_lines
 
-BASE = '{"user.ip":"77.158.183.15","user.accountId":%s,"page":"/blog/57949","host.timestamp":1508507183439,"host":"lb-brl-8-3.globalcorp.com","host.sequence":20682}'
+BASE = '{"user.ip":"192.0.2.15","user.accountId":%s,"page":"/blog/123","host.timestamp":1775433601234,"host":"lb-7.example.com","host.sequence":41}'
 
 
 def _lines(spark, lines):
@@ -39,9 +39,9 @@ def test_account_text(spark, value, expected):
 def test_all_fields(spark):
     r = _parse(spark, [BASE % "12345"])[0]
     assert (r.user_ip, r.page, r.event_ms, r.host, r.host_sequence) == (
-        "77.158.183.15", "/blog/57949", 1508507183439, "lb-brl-8-3.globalcorp.com", 20682
+        "192.0.2.15", "/blog/123", 1775433601234, "lb-7.example.com", 41
     )
-    assert r.event_time.year == 2017
+    assert r.event_time.year == 2026
 
 
 def test_keys_case_insensitive_and_last_wins(spark):
@@ -57,8 +57,8 @@ def test_keys_case_insensitive_and_last_wins(spark):
 
 
 def test_escaped_and_raw_utf8_decode_alike(spark):
-    a = BASE.replace("/blog/57949", "/search?q=gr\\u00f6\\u00dfe") % "1"
-    b = BASE.replace("/blog/57949", "/search?q=größe") % "1"
+    a = BASE.replace("/blog/123", "/search?q=gr\\u00f6\\u00dfe") % "1"
+    b = BASE.replace("/blog/123", "/search?q=größe") % "1"
     rows = _parse(spark, [a, b])
     assert rows[0].page == rows[1].page == "/search?q=größe"
 
