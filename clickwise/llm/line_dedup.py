@@ -26,9 +26,9 @@ MIN_WORDS = 5
 MIN_SIMILARITY = 0.8
 """Share of the longer line's words that an edit script must leave alone."""
 
-BLOCKS, BLOCK_BITS = 8, 32
-MAX_DIFFERENT_BITS = 64
-"""Of 256 bits: candidates beyond this are too different to be worth an edit distance."""
+BLOCKS, BLOCK_BITS = 14, 32
+MAX_DIFFERENT_BITS = BLOCKS * BLOCK_BITS * 3 // 8
+"""Candidates beyond this are too different to be worth an edit distance; unrelated lines differ in half of the bits."""
 
 _HASHES = [f"simhash{i}" for i in range(BLOCKS * BLOCK_BITS // 64)]
 _NORMAL = np.arange(256, dtype=np.uint8)
@@ -64,24 +64,32 @@ def line_keys(words: Words) -> np.ndarray:
 
 
 def simhash(words: Words) -> np.ndarray:
-    """256 bits for each line: whether most of its words have the bit set. One row of four numbers per line."""
-    count = np.diff(words.first)
-    out = np.zeros((len(count), len(_HASHES)), np.uint64)
-    lanes = np.uint64(0x0101010101010101)
-    # Eight counters share one number, so that one sum adds eight bits; 255 words at most fit a counter.
-    line_start = np.zeros(len(words.hash), bool)
-    line_start[words.first[:-1][count > 0]] = True
-    place = np.arange(len(words.hash)) - words.first[words.row]
-    starts = np.flatnonzero(line_start | (place % 255 == 0))
-    if len(starts) == 0:
+    """The SimHash of each line, 64 bits to a number: whether most of its different words have the bit set.
+
+    A word counts once however often the line has it. Otherwise the few most frequent words
+    would decide most bits, and long lines with nothing else in common would share blocks.
+    """
+    lines = len(words.first) - 1
+    out = np.zeros((lines, len(_HASHES)), np.uint64)
+    order = np.lexsort((words.hash, words.row))
+    row, hashes = words.row[order], words.hash[order]
+    new = np.ones(len(order), bool)
+    new[1:] = (hashes[1:] != hashes[:-1]) | (row[1:] != row[:-1])
+    row, hashes = row[new], hashes[new]
+    if len(row) == 0:
         return out
-    line = words.row[starts]
+    count = np.bincount(row, minlength=lines)
+    place = np.arange(len(row)) - (np.cumsum(count) - count)[row]
+    # Eight counters share one number, so that one sum adds eight bits; 255 words at most fit a counter.
+    lanes = np.uint64(0x0101010101010101)
+    starts = np.flatnonzero(place % 255 == 0)
+    line = row[starts]
     groups = np.flatnonzero(np.diff(line, prepend=-1))
     for i in range(len(_HASHES)):
-        hashes = mix(words.hash + np.uint64(i + 1))
+        mixed = mix(hashes + np.uint64(i + 1))
         for shift in range(8):
-            sums = np.add.reduceat((hashes >> np.uint64(shift)) & lanes, starts).view(np.uint8).reshape(-1, 8)
-            counts = np.zeros((len(count), 8), np.int64)
+            sums = np.add.reduceat((mixed >> np.uint64(shift)) & lanes, starts).view(np.uint8).reshape(-1, 8)
+            counts = np.zeros((lines, 8), np.int64)
             counts[line[groups]] = np.add.reduceat(sums, groups, axis=0, dtype=np.int64)
             bits = (2 * counts > count[:, None]).astype(np.uint8)
             out[:, i] |= bits.view(np.uint64).ravel() << np.uint64(shift)
