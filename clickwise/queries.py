@@ -29,7 +29,7 @@ from clickwise.operators import (
 )
 from clickwise.plans import reports, upserts
 from clickwise.sources import click_log, synthetic, tables
-from clickwise.workspace import new_run_dir
+from clickwise.workspace import new_run_dir, write_and_reload
 
 # Default backfill range: window ends from 2026-04-07 00:00 to 06:00 UTC, as epoch ms.
 BACKFILL_FROM_MS = 1_775_520_000_000
@@ -56,8 +56,9 @@ def parse_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quarantine_invalid_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Raw lines that cannot yield a click, with the first reason."""
-    return click_log.quarantine_invalid_lines(tables.log_lines(spark, base_dir))
+    """Store the raw lines that cannot yield a click in a quarantine table, with the first reason."""
+    invalid = click_log.quarantine_invalid_lines(tables.log_lines(spark, base_dir))
+    return write_and_reload(invalid, os.path.join(new_run_dir(spark, "invalid-lines"), "quarantine"))
 
 
 def signed_in_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -71,8 +72,13 @@ def window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def validate_click_events(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed click rows with cleaned account text and the first problem of uncountable rows."""
+    """Typed click rows with cleaned account text and the first problem of uncountable rows.
+
+    Rows with a problem are also stored in a quarantine table, with all their columns.
+    """
     checked = activity.typed_click_validity(tables.click_events(spark, base_dir))
+    quarantine = os.path.join(new_run_dir(spark, "invalid-events"), "quarantine")
+    checked.filter("problem is not null").write.parquet(quarantine)
     return checked.select("host", "host_sequence", "received_at", "account_clean", "event_time", "problem")
 
 
@@ -166,13 +172,20 @@ def backfill_activity_reports(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def count_report_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The all report's lines with their bucket folders."""
-    return reports.count_report_lines(window_counts(spark, base_dir))
+    """Write the all report and return its lines with their bucket folders."""
+    all_dir, _, _, ckpt = _report_dirs(spark, "count-report")
+    lines = reports.count_report_lines(write_and_reload(window_counts(spark, base_dir), ckpt))
+    reports.write_lines(lines, all_dir)
+    return lines
 
 
 def id_report_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The more and less reports' id lines with report name and bucket folder."""
-    return reports.id_report_lines(window_counts(spark, base_dir))
+    """Write the more and less reports and return their id lines with report name and bucket folder."""
+    _, more_dir, less_dir, ckpt = _report_dirs(spark, "id-report")
+    lines = reports.id_report_lines(write_and_reload(window_counts(spark, base_dir), ckpt))
+    for report, folder in (("more", more_dir), ("less", less_dir)):
+        reports.write_lines(lines.filter(F.col("report") == report).drop("report"), folder)
+    return lines
 
 
 def read_report_folders(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -309,8 +322,11 @@ def replay_lateness(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def revised_counts_replay(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The sequence of counts a revising report job emits."""
-    return lateness.revised_counts(replay_lateness(spark, base_dir))
+    """The sequence of counts a revising report job emits, each also written to the reports."""
+    all_dir, more_dir, less_dir, ckpt = _report_dirs(spark, "revised-counts")
+    emissions = write_and_reload(lateness.revised_counts(replay_lateness(spark, base_dir)), ckpt)
+    reports.write_reports(emissions, all_dir, more_dir, less_dir)
+    return emissions
 
 
 # ---- merges into stored tables -----------------------------------------------------
