@@ -18,10 +18,17 @@ def different_bits(columns: list[str]) -> Column:
 
 
 def shared_buckets(rows: DataFrame, folder: str) -> DataFrame:
-    """Of rows (id, bucket), those whose bucket holds several ids, with the smallest of them as `center`."""
-    buckets = rows.groupBy("bucket").agg(F.min("id").alias("center"), F.max("id").alias("last")).filter("center != last")
-    buckets = write_and_reload(buckets.select("bucket", "center"), os.path.join(folder, "buckets"))
-    return write_and_reload(rows.join(buckets, "bucket").distinct(), os.path.join(folder, "members"))
+    """Of rows (id, bucket), those whose bucket holds several ids, with the smallest of them as `center`.
+
+    Most buckets hold one row. They are ruled out by a count, so that only the buckets' own
+    numbers are shuffled for all rows, and ids only for the buckets that are left.
+    """
+    several = rows.groupBy("bucket").count().filter("count > 1").select("bucket")
+    several = write_and_reload(several, os.path.join(folder, "buckets"))
+    found = write_and_reload(rows.join(several, "bucket"), os.path.join(folder, "found"))
+    centers = found.groupBy("bucket").agg(F.min("id").alias("center"), F.max("id").alias("last")).filter("center != last")
+    members = found.join(centers.select("bucket", "center"), "bucket").distinct()
+    return write_and_reload(members, os.path.join(folder, "members"))
 
 
 def link_members(
