@@ -71,28 +71,32 @@ def simhash(words: Words) -> np.ndarray:
     """
     lines = len(words.first) - 1
     out = np.zeros((lines, len(_HASHES)), np.uint64)
-    order = np.lexsort((words.hash, words.row))
-    row, hashes = words.row[order], words.hash[order]
-    new = np.ones(len(order), bool)
-    new[1:] = (hashes[1:] != hashes[:-1]) | (row[1:] != row[:-1])
-    row, hashes = row[new], hashes[new]
-    if len(row) == 0:
+    if len(words.hash) == 0:
         return out
+    # Line number above, leading bits of the hash below: one number to sort by, so equal words of a line meet.
+    bits = np.uint64(lines.bit_length())
+    keys = (words.row.astype(np.uint64) << (np.uint64(64) - bits)) | (words.hash >> bits)
+    order = np.argsort(keys)
+    keys = keys[order]
+    order = order[np.concatenate([[True], keys[1:] != keys[:-1]])]
+    row, hashes = words.row[order], words.hash[order]
     count = np.bincount(row, minlength=lines)
     place = np.arange(len(row)) - (np.cumsum(count) - count)[row]
     # Eight counters share one number, so that one sum adds eight bits; 255 words at most fit a counter.
     lanes = np.uint64(0x0101010101010101)
     starts = np.flatnonzero(place % 255 == 0)
-    line = row[starts]
-    groups = np.flatnonzero(np.diff(line, prepend=-1))
+    first = place[starts] == 0
+    filled, later = row[starts[first]], row[starts[~first]]
+    half = (count[filled] // 2).astype(np.uint32)[:, None]
+    counts = np.zeros((lines, 8), np.uint32)
     for i in range(len(_HASHES)):
         mixed = mix(hashes + np.uint64(i + 1))
         for shift in range(8):
             sums = np.add.reduceat((mixed >> np.uint64(shift)) & lanes, starts).view(np.uint8).reshape(-1, 8)
-            counts = np.zeros((lines, 8), np.int64)
-            counts[line[groups]] = np.add.reduceat(sums, groups, axis=0, dtype=np.int64)
-            bits = (2 * counts > count[:, None]).astype(np.uint8)
-            out[:, i] |= bits.view(np.uint64).ravel() << np.uint64(shift)
+            counts[filled] = sums[first]
+            np.add.at(counts, later, sums[~first])
+            most = (counts[filled] > half).view(np.uint8)
+            out[filled, i] |= most.view(np.uint64).ravel() << np.uint64(shift)
     return out
 
 
