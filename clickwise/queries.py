@@ -18,12 +18,14 @@ from clickwise.functions.time import HOUR_MS, floor_to
 from clickwise.operators import (
     activity,
     behaviour,
+    delay_costs,
     delivery,
     encode,
     lateness,
     network,
     reviews,
     sketches,
+    thresholds,
     traffic,
     window_profiles,
 )
@@ -329,6 +331,12 @@ def revised_counts_replay(spark: SparkSession, base_dir: str) -> DataFrame:
     return emissions
 
 
+def stream_delay_costs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Report rows that a stream would get wrong for each time that it keeps windows open."""
+    clicks = valid_log(spark, base_dir).select("line_id", "account_id", "event_ms", "event_time", "received_at")
+    return delay_costs.stream_delay_costs(write_and_reload(clicks, os.path.join(new_run_dir(spark, "delay-costs"), "clicks")))
+
+
 # ---- merges into stored tables -----------------------------------------------------
 
 def _daily_batches(df: DataFrame, received: str = "received_at") -> DataFrame:
@@ -358,6 +366,16 @@ def latest_review_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     return reviews.latest_review_labels(tables.account_reviews(spark, base_dir))
 
 
+def accounts_to_review(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Highly active accounts on which no analyst has reached a verdict."""
+    return thresholds.accounts_to_review(window_counts(spark, base_dir), latest_review_labels(spark, base_dir))
+
+
+def activity_threshold_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well each activity threshold tells automated accounts from human ones."""
+    return thresholds.activity_threshold_quality(window_counts(spark, base_dir), latest_review_labels(spark, base_dir))
+
+
 def _both_logs_signed_in(spark: SparkSession, base_dir: str) -> DataFrame:
     raw = _signed_in_rows(spark, base_dir).select("account_id", "event_time", "page", "user_ip")
     checked = activity.typed_click_validity(tables.click_events(spark, base_dir))

@@ -8,6 +8,8 @@ get ``is_valid = false`` and can be set aside with the first reason that applies
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,22 +39,31 @@ PARSED_COLUMNS = [
     "is_valid",
 ]
 
+_SCHEME = "^[A-Za-z0-9]+:/+"
+
 REASON_NOT_OBJECT = "not_json_object"
 REASON_MISSING_ACCOUNT = "missing_account"
 REASON_EMPTY_ACCOUNT = "empty_account"
 REASON_BAD_TIMESTAMP = "bad_timestamp"
 
 
-def read_click_log(spark: SparkSession, path: str, stream: bool = False, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read JSON-lines log files (one click per line) as ``file_name, line`` rows, in batch or as a stream.
+def read_click_log(spark: SparkSession, folder: str, stream: bool = False, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Parsed clicks of a folder of JSON-lines log files, in batch or as a stream of the files that arrive.
 
-    Files are split across tasks by Spark; a stream picks up new files as they land.
+    One row per line, whatever it holds: ``file_name`` (the path below ``folder``) and the parsed
+    columns without ``line_id``. Only a line feed ends a line. Folders below ``folder`` are read too.
     """
     reader = spark.readStream if stream else spark.read
     if stream and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    lines = reader.option("lineSep", "\n").text(path)
-    return lines.select(F.input_file_name().alias("file_name"), F.col("value").alias("line"))
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    root = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(root)
+    # Both paths are URL-encoded, except that a plus sign stands for itself.
+    path = F.regexp_replace("_metadata.file_path", _SCHEME, "/")
+    below = F.substring(path, F.lit(len(re.sub(_SCHEME, "/", root.toUri().toString())) + 2), F.lit(1 << 20))
+    lines = reader.option("lineSep", "\n").option("recursiveFileLookup", "true").text(folder)
+    lines = lines.select(F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B"))).alias("file_name"), F.col("value").alias("line"))
+    return with_parsed_fields(lines).select("file_name", *PARSED_COLUMNS[1:])
 
 
 def with_parsed_fields(lines: DataFrame) -> DataFrame:

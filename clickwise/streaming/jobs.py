@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickwise.operators.delivery import TYPED_COLUMNS
+from clickwise.operators.delivery import TYPED_COLUMNS, host_minute_volume
 from clickwise.plans.reports import write_reports
 from clickwise.plans.upserts import upsert_click_batch_generic
 from clickwise.settings import DEFAULTS, ActivitySettings
@@ -199,3 +199,38 @@ def start_stream_dedupe(spark: SparkSession, landing: str, table: str, checkpoin
 
     trigger = {"availableNow": True} if available_now else {"processingTime": "1 second"}
     return events.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
+def start_click_file_intake(
+    spark: SparkSession, folder: str, table: str, checkpoint: str, available_now: bool = True, files_per_batch: int | None = None
+) -> StreamingQuery:
+    """Parse JSON-lines log files as they arrive in a folder into a stored click table, each file once."""
+    clicks = click_log.read_click_log(spark, folder, stream=True, max_files_per_trigger=files_per_batch)
+    trigger = {"availableNow": True} if available_now else {"processingTime": "1 second"}
+    return (
+        clicks.writeStream.format("parquet").option("path", table).option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    )
+
+
+def start_host_minute_volume(
+    spark: SparkSession, landing: str, table: str, checkpoint: str, available_now: bool = True, files_per_batch: int | None = None
+) -> StreamingQuery:
+    """Keep lines, valid lines and bytes per collector host and minute of receipt as raw lines arrive.
+
+    Each micro-batch stores its own sums in its ``batch_id`` partition, which a replay replaces.
+    No line is too late, and the job holds no state. ``read_host_minute_volume`` adds the sums up.
+    """
+    lines = read_landing(spark, landing, RAW_SCHEMA, files_per_batch)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        sums = host_minute_volume(click_log.parsed_with_arrival(batch)).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        sums.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(table)
+
+    trigger = {"availableNow": True} if available_now else {"processingTime": "1 second"}
+    return lines.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
+def read_host_minute_volume(spark: SparkSession, table: str) -> DataFrame:
+    """The complete sums per host and minute over all micro-batches stored so far."""
+    sums = [F.sum(c).alias(c) for c in ("lines", "valid_lines", "bytes")]
+    return spark.read.parquet(table).groupBy("host", "minute_start").agg(*sums)
