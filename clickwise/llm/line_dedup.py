@@ -1,9 +1,9 @@
 """Remove lines that repeat across documents, also when a few characters differ.
 
 Lines are compared by their normal form: lower case, digits as 0, punctuation and spacing left
-out. Equal forms are one line. Others are candidates when their SimHashes agree on a whole
-block of bits (pigeonhole: with fewer different bits than blocks, one block must agree), and
-are confirmed by their edit distance in words. Of each group of linked lines one occurrence stays.
+out. Equal forms are one line. Others are candidates when they agree on one of several samples
+of their words, and are confirmed by their edit distance in words. Of each group of linked lines
+one occurrence stays.
 """
 
 from __future__ import annotations
@@ -26,11 +26,20 @@ MIN_WORDS = 5
 MIN_SIMILARITY = 0.8
 """Share of the longer line's words that an edit script must leave alone."""
 
-BLOCKS, BLOCK_BITS = 14, 32
-MAX_DIFFERENT_BITS = BLOCKS * BLOCK_BITS * 3 // 8
-"""Candidates beyond this are too different to be worth an edit distance; unrelated lines differ in half of the bits."""
+SAMPLES, SAMPLE_WORDS = 20, 4
+"""Each sample draws some words by their smallest hashes (MinHash). Lines that are just MIN_SIMILARITY
+alike share two thirds of their different words, and then agree on one sample in at least nine of ten cases."""
+
+MAX_DIFFERENT_BITS = 28
+"""Candidates whose SimHashes differ in more bits are not worth an edit distance. Unrelated lines differ
+in 32 of 64 bits on average, lines that are just MIN_SIMILARITY alike in 13."""
+
+_SAMPLES = [f"samples{i}" for i in range(SAMPLES // 2)]
+_SKETCH = ["simhash", *_SAMPLES]
+_FACTORS = mix(np.arange(1, SAMPLES * SAMPLE_WORDS + 1, dtype=np.uint64)) | np.uint64(1)
+_SHIFTS = np.array([0, 0, 0, 0, 1, 2], np.uint64)
+"""By length in bytes: each step doubles a word's chance to be drawn, as short words say less about a line."""
 
-_HASHES = [f"simhash{i}" for i in range(BLOCKS * BLOCK_BITS // 64)]
 _NORMAL = np.arange(256, dtype=np.uint8)
 _NORMAL[65:91] += 32
 _NORMAL[48:58] = 48
@@ -63,14 +72,30 @@ def line_keys(words: Words) -> np.ndarray:
     return np.where(count >= MIN_WORDS, keys, np.uint64(0))
 
 
+def word_samples(words: Words) -> np.ndarray:
+    """A hash of 32 bits for each sample of each line, two to a number."""
+    out = np.zeros((len(words.first) - 1, SAMPLES), np.uint32)
+    filled = np.flatnonzero(np.diff(words.first))
+    if len(filled) == 0:
+        return out.view(np.uint64)
+    starts = words.first[filled]
+    shifts = _SHIFTS[np.minimum(words.end - words.start, len(_SHIFTS) - 1)]
+    for i in range(SAMPLES):
+        made = np.zeros(len(filled), np.uint64)
+        for factor in _FACTORS[i * SAMPLE_WORDS : (i + 1) * SAMPLE_WORDS]:
+            made = mix(made + np.minimum.reduceat((words.hash * factor) >> shifts, starts) + np.uint64(1))
+        out[filled, i] = made >> np.uint64(32)
+    return out.view(np.uint64)
+
+
 def simhash(words: Words) -> np.ndarray:
-    """The SimHash of each line, 64 bits to a number: whether most of its different words have the bit set.
+    """The SimHash of each line: for each of 64 bits, whether most of its different words have it set.
 
     A word counts once however often the line has it. Otherwise the few most frequent words
-    would decide most bits, and long lines with nothing else in common would share blocks.
+    would decide most bits, and long lines with nothing else in common would look alike.
     """
     lines = len(words.first) - 1
-    out = np.zeros((lines, len(_HASHES)), np.uint64)
+    out = np.zeros(lines, np.uint64)
     if len(words.hash) == 0:
         return out
     # Line number above, leading bits of the hash below: one number to sort by, so equal words of a line meet.
@@ -89,19 +114,18 @@ def simhash(words: Words) -> np.ndarray:
     filled, later = row[starts[first]], row[starts[~first]]
     half = (count[filled] // 2).astype(np.uint32)[:, None]
     counts = np.zeros((lines, 8), np.uint32)
-    for i in range(len(_HASHES)):
-        mixed = mix(hashes + np.uint64(i + 1))
-        for shift in range(8):
-            sums = np.add.reduceat((mixed >> np.uint64(shift)) & lanes, starts).view(np.uint8).reshape(-1, 8)
-            counts[filled] = sums[first]
-            np.add.at(counts, later, sums[~first])
-            most = (counts[filled] > half).view(np.uint8)
-            out[filled, i] |= most.view(np.uint64).ravel() << np.uint64(shift)
+    mixed = mix(hashes + np.uint64(1))
+    for shift in range(8):
+        sums = np.add.reduceat((mixed >> np.uint64(shift)) & lanes, starts).view(np.uint8).reshape(-1, 8)
+        counts[filled] = sums[first]
+        np.add.at(counts, later, sums[~first])
+        most = (counts[filled] > half).view(np.uint8)
+        out[filled] |= most.view(np.uint64).ravel() << np.uint64(shift)
     return out
 
 
 def _lines(documents: DataFrame) -> DataFrame:
-    """One row for each different line of a document: doc_id, line, and its SimHash."""
+    """One row for each different line of a document: doc_id, line, and its sketch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -109,7 +133,7 @@ def _lines(documents: DataFrame) -> DataFrame:
             for piece in pieces(batch.column("text")):
                 lines, first = split_lines(piece)
                 words = find_words(lines)
-                keys, hashes = line_keys(words), simhash(words)
+                keys, sketch = line_keys(words), np.column_stack([simhash(words), word_samples(words)])
                 row = np.repeat(np.arange(piece.rows), np.diff(first))
                 order = np.lexsort((keys, row))
                 new = np.ones(len(order), bool)
@@ -119,10 +143,10 @@ def _lines(documents: DataFrame) -> DataFrame:
                     "doc_id": pa.array(ids[piece.first_row + row[chosen]], pa.int64()),
                     "line": pa.array(keys[chosen].view(np.int64)),
                 }
-                columns |= {h: pa.array(hashes[chosen, i].view(np.int64)) for i, h in enumerate(_HASHES)}
+                columns |= {c: pa.array(sketch[chosen, i].view(np.int64)) for i, c in enumerate(_SKETCH)}
                 yield pa.record_batch(columns)
 
-    schema = "doc_id long, line long, " + ", ".join(f"{h} long" for h in _HASHES)
+    schema = "doc_id long, line long, " + ", ".join(f"{c} long" for c in _SKETCH)
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
 
 
@@ -161,17 +185,18 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     store = lambda frame, name: write_and_reload(frame, os.path.join(folder, name))
     rows = store(_lines(documents.filter("doc_id is not null")), "lines")
     distinct = rows.groupBy(F.col("line").alias("id")).agg(
-        F.min("doc_id").alias("keeper"), F.count(F.lit(1)).alias("n"), *[F.max(h).alias(h) for h in _HASHES]
+        F.min("doc_id").alias("keeper"), F.count(F.lit(1)).alias("n"), *[F.max(c).alias(c) for c in _SKETCH]
     )
     distinct = store(distinct, "distinct")
-    block = lambda i: F.shiftrightunsigned(F.col(_HASHES[i // 2]), 32 * (i % 2)).bitwiseAND(F.lit(0xFFFFFFFF))
-    keys = F.array(*[block(i) + F.lit(i << 32) for i in range(BLOCKS)])
+    sample = lambda i: F.shiftrightunsigned(F.col(_SAMPLES[i // 2]), 32 * (i % 2)).bitwiseAND(F.lit(0xFFFFFFFF))
+    keys = F.array(*[sample(i) + F.lit(i << 32) for i in range(SAMPLES)])
     members = shared_buckets(distinct.select("id", F.explode(keys).alias("bucket")), folder)
-    details = store(distinct.join(members.select("id").distinct(), "id"), "details")
+    details = distinct.select("id", "keeper", "simhash")
+    details = store(details.join(members.select("id").distinct(), "id"), "details")
     wanted = details.groupBy(F.col("keeper").alias("doc_id")).agg(F.collect_set("id").alias("lines"))
     texts = store(_texts(documents.select("doc_id", "text"), wanted).dropDuplicates(["id"]), "texts")
-    alike = different_bits(_HASHES) <= MAX_DIFFERENT_BITS
-    groups = link_members(members, details.select("id", *_HASHES), alike, lambda pairs: _confirm(pairs, texts))
+    alike = different_bits(["simhash"]) <= MAX_DIFFERENT_BITS
+    groups = link_members(members, details.select("id", "simhash"), alike, lambda pairs: _confirm(pairs, texts))
 
     linked = details.join(groups, details.id == groups.node).select("id", "keeper", "label")
     kept = linked.groupBy("label").agg(F.min(F.struct("keeper", "id")).alias("kept"), F.count(F.lit(1)).alias("lines"))

@@ -86,8 +86,24 @@ def test_one_occurrence_of_each_line_stays(spark):
     rows = [(1, f"Own first line, as it is.\n{line}"), (2, f"{line.upper()}\nshort\nshort"), (3, near), (4, None), (5, "")]
     found = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     texts = {r.doc_id: r.text for r in found}
-    assert texts == {1: rows[0][1], 2: "short\nshort", 3: texts[3], 4: None, 5: ""}
-    assert texts[3] in ("", near)
+    assert texts == {1: rows[0][1], 2: "short\nshort", 3: "", 4: None, 5: ""}
+
+
+def test_lines_at_the_least_similarity_are_found(spark):
+    rng = random.Random(3)
+    word = lambda: "".join(rng.choice(WORDS) for _ in range(3))
+    lengths, lines = [5, 10, 20, 40], []
+    for i in range(1200):
+        line = [word() for _ in range(lengths[i % 4])]
+        other = list(line)
+        for at in rng.sample(range(len(line)), len(line) // 5):
+            other[at] = word()
+        lines += [" ".join(line), " ".join(other)]
+    found = line_dedup.drop_repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).collect()
+    removed = {r.doc_id: r.n_removed for r in found}
+    assert not any(removed[i] for i in range(0, 2400, 2))
+    for k in range(4):
+        assert sum(removed[i] for i in range(2 * k + 1, 2400, 8)) >= 0.9 * 300
 
 
 def test_reordered_passages_are_leaks(spark):
