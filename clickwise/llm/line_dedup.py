@@ -21,7 +21,7 @@ from clickwise.llm.text_arrays import Piece, Words, find_words, mix, pieces, pow
 from clickwise.workspace import new_run_dir, write_and_reload
 
 MIN_WORDS = 5
-"""Shorter lines are never removed: headings and list items repeat by chance."""
+"""Shorter lines are repeated only by lines of equal normal form: one other word makes them less than MIN_SIMILARITY alike."""
 
 MIN_SIMILARITY = 0.8
 """Share of the longer line's words that an edit script must leave alone."""
@@ -62,14 +62,14 @@ def split_lines(piece: Piece) -> tuple[Piece, np.ndarray]:
 
 
 def line_keys(words: Words) -> np.ndarray:
-    """A hash of each line's words in order; lines with fewer than MIN_WORDS words have key 0."""
+    """A hash of each line's words in order; lines without words have key 0."""
     count = np.diff(words.first)
     if len(words.hash) == 0:
         return np.zeros(len(count), np.uint64)
     place = np.arange(len(words.hash)) - words.first[words.row]
     total = np.concatenate([[np.uint64(0)], np.cumsum(mix(words.hash) * powers(int(count.max()))[place])])
     keys = mix(total[words.first[1:]] - total[words.first[:-1]] + count.astype(np.uint64))
-    return np.where(count >= MIN_WORDS, keys, np.uint64(0))
+    return np.where(count > 0, keys, np.uint64(0))
 
 
 def word_samples(words: Words) -> np.ndarray:
@@ -125,7 +125,7 @@ def simhash(words: Words) -> np.ndarray:
 
 
 def _lines(documents: DataFrame) -> DataFrame:
-    """One row for each different line of a document: doc_id, line, and its sketch."""
+    """One row for each different line of a document: doc_id, line, and its sketch (null for short lines)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -143,7 +143,8 @@ def _lines(documents: DataFrame) -> DataFrame:
                     "doc_id": pa.array(ids[piece.first_row + row[chosen]], pa.int64()),
                     "line": pa.array(keys[chosen].view(np.int64)),
                 }
-                columns |= {c: pa.array(sketch[chosen, i].view(np.int64)) for i, c in enumerate(_SKETCH)}
+                short = np.diff(words.first)[chosen] < MIN_WORDS
+                columns |= {c: pa.array(sketch[chosen, i].view(np.int64), mask=short) for i, c in enumerate(_SKETCH)}
                 yield pa.record_batch(columns)
 
     schema = "doc_id long, line long, " + ", ".join(f"{c} long" for c in _SKETCH)
@@ -190,7 +191,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     distinct = store(distinct, "distinct")
     sample = lambda i: F.shiftrightunsigned(F.col(_SAMPLES[i // 2]), 32 * (i % 2)).bitwiseAND(F.lit(0xFFFFFFFF))
     keys = F.array(*[sample(i) + F.lit(i << 32) for i in range(SAMPLES)])
-    members = shared_buckets(distinct.select("id", F.explode(keys).alias("bucket")), folder)
+    members = shared_buckets(distinct.filter("simhash is not null").select("id", F.explode(keys).alias("bucket")), folder)
     details = distinct.select("id", "keeper", "simhash")
     details = store(details.join(members.select("id").distinct(), "id"), "details")
     wanted = details.groupBy(F.col("keeper").alias("doc_id")).agg(F.collect_set("id").alias("lines"))

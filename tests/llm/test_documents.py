@@ -86,7 +86,13 @@ def test_one_occurrence_of_each_line_stays(spark):
     rows = [(1, f"Own first line, as it is.\n{line}"), (2, f"{line.upper()}\nshort\nshort"), (3, near), (4, None), (5, "")]
     found = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     texts = {r.doc_id: r.text for r in found}
-    assert texts == {1: rows[0][1], 2: "short\nshort", 3: "", 4: None, 5: ""}
+    assert texts == {1: rows[0][1], 2: "short", 3: "", 4: None, 5: ""}
+
+
+def test_short_lines_are_kept_once(spark):
+    rows = [(1, "All rights reserved.\n\n--"), (2, "Title\nall rights reserved\n\n--"), (3, "TITLE"), (4, "All rights given")]
+    found = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in found} == {1: rows[0][1], 2: "Title\n\n--", 3: "", 4: "All rights given"}
 
 
 def test_lines_at_the_least_similarity_are_found(spark):
