@@ -24,9 +24,7 @@ from clickwise.llm.text_arrays import find_words, mix, pieces
 from clickwise.workspace import new_run_dir, write_and_reload
 
 MIN_COUNT = 10
-MIN_SHARE = 5e-7
-"""A context and what follows it must have been seen together MIN_COUNT times, and make up this share
-of all tokens. So the tree has two million states of each length at most, however much it reads."""
+"""A context and what follows it must have been seen together so often, however much the model reads."""
 
 MIN_GAIN = 12.0
 """A token needs a state of its own if that makes its occurrences more likely by this much (log-likelihood)."""
@@ -110,13 +108,13 @@ def _count(documents: DataFrame, length: int, admitted: np.ndarray | None = None
     return documents.select("text").mapInArrow(run, "key long, context long, shorter long, n long")
 
 
-def _often(documents: DataFrame, length: int, admitted: np.ndarray, least: int) -> DataFrame:
-    """Sequences seen at least `least` times. A first count by filter position leaves out most rare ones."""
+def _often(documents: DataFrame, length: int, admitted: np.ndarray) -> DataFrame:
+    """Sequences seen at least MIN_COUNT times. A first count by filter position leaves out most rare ones."""
     place = F.shiftrightunsigned("key", 64 - FILTER_BITS)
     slots = _count(documents, length, admitted).groupBy(place.alias("place")).agg(F.sum("n").alias("n"))
-    slots = slots.filter(F.col("n") >= least).select(F.shiftleft("place", 64 - FILTER_BITS))
+    slots = slots.filter(F.col("n") >= MIN_COUNT).select(F.shiftleft("place", 64 - FILTER_BITS))
     counted = _count(documents, length, admitted, _bit_filter(slots)).groupBy("key", "context", "shorter")
-    return counted.agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
+    return counted.agg(F.sum("n").alias("n")).filter(F.col("n") >= MIN_COUNT)
 
 
 def _add_states(grams: DataFrame, contexts: DataFrame, shorter: DataFrame, store) -> tuple[DataFrame, DataFrame]:
@@ -144,12 +142,11 @@ def train(documents: DataFrame) -> tuple[DataFrame, int, int]:
     words = store(_count(documents, 1).groupBy("key").agg(F.sum("n").alias("n")))
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     root = words.withColumn("p", F.log10((F.col("n") + 0.5) / (total + 0.5 * (distinct + 1))))
-    least = max(MIN_COUNT, int(np.ceil(MIN_SHARE * total)))
-    frequent = root.filter(F.col("n") >= least)
+    frequent = root.filter(F.col("n") >= MIN_COUNT)
 
-    pairs = store(_often(documents, 2, _bit_filter(frequent.select("key")), least))
+    pairs = store(_often(documents, 2, _bit_filter(frequent.select("key"))))
     pair_rows, word_states = _add_states(pairs, frequent, frequent, store)
-    triples = store(_often(documents, 3, _bit_filter(pair_rows.select("key")), least))
+    triples = store(_often(documents, 3, _bit_filter(pair_rows.select("key"))))
     triple_rows, pair_states = _add_states(triples, pair_rows, pair_rows, store)
 
     none = F.lit(0.0)

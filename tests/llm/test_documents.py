@@ -160,6 +160,15 @@ def test_token_counts_match_the_tokenizer(spark):
     assert {r.doc_id: r.n_tokens for r in found.collect()} == want
 
 
+def test_rare_sequences_count_in_a_large_corpus(spark):
+    filler = spark.range(50).selectExpr("id AS doc_id", "repeat('la ', 600000) AS text")
+    phrases = spark.range(12).selectExpr("id + 50 AS doc_id", "'new york' AS text")
+    weights, total, distinct = suffix_tree_lm.train(filler.union(phrases))
+    asked = spark.createDataFrame([(1, "new york")], "doc_id long, text string")
+    found = suffix_tree_lm.score(asked, weights, total, distinct).first()
+    assert total > 30_000_000 and found.score > found.base_score + 3
+
+
 def test_text_scores_add_up(spark):
     texts = ["new york is big", "new york is far", "the new house", None] * 12
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
