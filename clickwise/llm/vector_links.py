@@ -89,7 +89,8 @@ def link_block(units: np.ndarray, near: np.ndarray, weight: np.ndarray, last_piv
 
     Returns for each row the weight of its links, and the first row that it is linked with,
     directly or not. A pair is counted only in the list of the first three pivots that it
-    shares, of which `last_pivot` is the last, since it can meet in several lists.
+    shares, of which `last_pivot` is the last, since it can meet in several lists. Where there
+    are fewer pivots, all vectors share them all.
     """
     rows = len(units)
     if split is None:
@@ -98,7 +99,7 @@ def link_block(units: np.ndarray, near: np.ndarray, weight: np.ndarray, last_piv
         one, other = np.nonzero(units[:split] @ units[split:].T >= limit)
         other = other + split
     same = (near[one][:, :, None] == near[other][:, None, :]) & (near[one] <= last_pivot)[:, :, None]
-    here = same.sum((1, 2)) == SHARED
+    here = same.sum((1, 2)) == min(SHARED, near.shape[1])
     links = np.bincount(one[here], weight[other[here]], rows) + np.bincount(other[here], weight[one[here]], rows)
     label = np.arange(rows)
     while True:

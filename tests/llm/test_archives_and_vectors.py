@@ -5,6 +5,7 @@ import hashlib
 import io
 
 import numpy as np
+import pytest
 
 from clickwise.llm import vector_links, warc
 
@@ -47,5 +48,14 @@ def test_vector_links_match_all_pairs(spark):
     assert found[len(vectors) - 1].component_id <= 5
 
 
+@pytest.mark.parametrize("groups", [1, 2])
+def test_near_copies_alone_are_linked(spark, groups):
+    rng = np.random.default_rng(8)
+    vectors = np.repeat(np.eye(16)[:groups], 10, axis=0) + rng.normal(size=(10 * groups, 16)) * 0.01
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    found = vector_links.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {(r.vec_id, r.n_links, r.component_id) for r in found} == {(i, 9, i - i % 10) for i in range(10 * groups)}
+
+
 def test_no_vectors(spark):
     assert vector_links.link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
