@@ -160,6 +160,16 @@ def test_token_counts_match_the_tokenizer(spark):
     assert {r.doc_id: r.n_tokens for r in found.collect()} == want
 
 
+def test_white_space_and_unknown_characters_are_tokens(spark):
+    import sentencepiece
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    texts = ["", "\n", " ", "a\n\n  b", "\na", " a", "a   b ", "a\tb\n", "a" + " " * 40 + "b", "🦄🦄🦄", "a 🦄\r\nb", None, "a\n    b"]
+    found = token_counts.count_tokens(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), *token_counts.load_vocabulary(path))
+    assert {r.doc_id: r.n_tokens for r in found.collect()} == {i: len(model.encode(t or "")) for i, t in enumerate(texts)}
+
+
 def test_rare_sequences_count_in_a_large_corpus(spark):
     filler = spark.range(50).selectExpr("id AS doc_id", "repeat('la ', 600000) AS text")
     phrases = spark.range(12).selectExpr("id + 50 AS doc_id", "'new york' AS text")
