@@ -57,5 +57,17 @@ def test_near_copies_alone_are_linked(spark, groups):
     assert {(r.vec_id, r.n_links, r.component_id) for r in found} == {(i, 9, i - i % 10) for i in range(10 * groups)}
 
 
+def test_pairs_near_the_limit_are_linked(spark):
+    rng = np.random.default_rng(9)
+    unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
+    one, away = unit(rng.normal(size=(1500, 64))), rng.normal(size=(1500, 64))
+    away = unit(away - (away * one).sum(1, keepdims=True) * one)
+    cosine = rng.uniform(0.9001, 0.92, (1500, 1))
+    vectors = np.concatenate([one, cosine * one + np.sqrt(1 - cosine**2) * away])
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    found = vector_links.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sum(r.n_links for r in found) >= 0.95 * len(vectors)
+
+
 def test_no_vectors(spark):
     assert vector_links.link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
