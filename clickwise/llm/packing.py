@@ -9,7 +9,6 @@ fill the room that is left, and the last tokens go to sequences whose lengths ar
 from __future__ import annotations
 
 import base64
-import heapq
 import os
 import zlib
 from collections.abc import Iterator
@@ -174,25 +173,18 @@ def pack(lengths: list[int], capacity: int = SEQUENCE_TOKENS) -> list[Placed]:
     total = sum(length for length, _, _ in rest)
     full = total // capacity
     rooms = [capacity] * full + [1 << bit for bit in range(capacity.bit_length(), -1, -1) if total % capacity >> bit & 1]
-    used = [0] * len(rooms)
-    open_rooms = [(0.0, i) for i in range(full)]
+    filled, spent = np.zeros(full, np.int64), np.zeros(full)
     left = []
     for length, document, start in sorted(rest, key=lambda x: (-x[0], x[1])):
-        passed = []
-        while open_rooms and used[open_rooms[0][1]] + length > capacity:
-            passed.append(heapq.heappop(open_rooms))
-            if len(passed) == 32:
-                break
-        if open_rooms and used[open_rooms[0][1]] + length <= capacity:
-            spent, room = heapq.heappop(open_rooms)
-            placed.append(Placed(document, start, length, sequences + room, used[room]))
-            used[room] += length
-            if used[room] < capacity:
-                heapq.heappush(open_rooms, (spent + cost(length), room))
+        fits = np.flatnonzero(filled + length <= capacity)
+        if len(fits):
+            room = int(fits[spent[fits].argmin()])
+            placed.append(Placed(document, start, length, sequences + room, int(filled[room])))
+            filled[room] += length
+            spent[room] += cost(length)
         else:
             left.append((length, document, start))
-        for item in passed:
-            heapq.heappush(open_rooms, item)
+    used = filled.tolist() + [0] * (len(rooms) - full)
     room = 0
     for length, document, start in left:
         while length:

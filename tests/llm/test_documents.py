@@ -147,6 +147,12 @@ def test_packing_gives_back_every_token(documents, rows):
         assert ends[-1] <= 2048 and ends[-1] & (ends[-1] - 1) == 0
 
 
+def test_documents_stay_whole_while_a_sequence_has_room():
+    # 40 sequences with two pieces of 750 tokens cost less than the one with 1,400, which alone has room for 600.
+    placed = packing.pack([600, 1400, *[750] * 80, *[10] * 2196, 8])
+    assert [p.length for p in placed if p.document == 0] == [600]
+
+
 def test_token_counts_match_the_tokenizer(spark):
     from tokenizers import Tokenizer, models
 
