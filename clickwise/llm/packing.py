@@ -23,6 +23,9 @@ from clickwise.llm.text_arrays import Piece, hash_ranges, pieces
 
 SEQUENCE_TOKENS = 2048
 END_TOKEN = 1
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
+"""Special tokens of the tokenizer, which its rank file doesn't list."""
+
 ATTENTION_SCALE = 4096
 """Piece length at which attention costs as much as the dense layers."""
 
@@ -45,7 +48,7 @@ class DocumentEncoder:
 
     The tokenizer never joins text across the start of white space, so each distinct stretch of
     white space and the text after it is encoded once and its ids are reused. Texts with white
-    space beyond ASCII are encoded whole.
+    space beyond ASCII are encoded whole. A special token's name in a text becomes that token.
     """
 
     KEPT_TOKENS = 8_000_000
@@ -57,7 +60,7 @@ class DocumentEncoder:
         with open(ranks_path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.tokenizer = tiktoken.Encoding(
-            "documents", pat_str=self.PATTERN, mergeable_ranks=ranks, special_tokens={}
+            "documents", pat_str=self.PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS
         )
         self.id_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
         for token, rank in ranks.items():
@@ -123,20 +126,20 @@ class DocumentEncoder:
         ids = self.ids[np.arange(count.sum()) + np.repeat(begin - first, count)]
         row = np.searchsorted(offsets, start, "right") - 1
         sizes = np.bincount(row, count, minlength=piece.rows).astype(np.int64)
-        if _WIDE_SPACE_LEADS[data].any():
-            ids, sizes = self._with_wide_spaces(piece, ids, sizes)
-        return ids, sizes
+        return self._with_rare_parts(piece, ids, sizes)
 
-    def _with_wide_spaces(self, piece: Piece, ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        leads = np.flatnonzero(_WIDE_SPACE_LEADS[piece.data])
-        rows = np.unique(np.searchsorted(piece.offsets, leads, "right") - 1)
+    def _with_rare_parts(self, piece: Piece, ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Encode the texts again that hold wide spaces or special tokens."""
+        leads = _WIDE_SPACE_LEADS[piece.data]
+        leads[:-1] |= (piece.data[:-1] == ord("<")) & (piece.data[1:] == ord("|"))
+        rows = np.unique(np.searchsorted(piece.offsets, np.flatnonzero(leads), "right") - 1)
         texts = {r: piece.data[piece.offsets[r] : piece.offsets[r + 1]].tobytes().decode("utf-8", "replace") for r in rows}
-        texts = {r: t for r, t in texts.items() if any(c in t for c in _WIDE_SPACES)}
+        texts = {r: t for r, t in texts.items() if any(c in t for c in (*_WIDE_SPACES, *SPECIAL_TOKENS))}
         if not texts:
             return ids, sizes
         parts = np.split(ids, np.cumsum(sizes)[:-1])
         for row, text in texts.items():
-            parts[row] = self._encode(text)
+            parts[row] = np.array(self.tokenizer.encode(text, allowed_special="all"), np.uint32)
         return np.concatenate(parts), np.array([len(p) for p in parts], np.int64)
 
 

@@ -127,7 +127,9 @@ def test_packing_gives_back_every_token(documents, rows):
 
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
+    special = ["a <|endoftext|> b", "<|endoftext|>", "x<|endoftext|><|endoftext|>\n <|end| y", "<|endoftext|> <|ENDOFTEXT|>"]
+    rows = rows + [(10_000 + i, t, None, i) for i, t in enumerate(special)]
+    documents = documents.union(documents.sparkSession.createDataFrame(rows[-len(special) :], DOCS))
     placed = packing.pack_documents(documents, os.path.join(folder, "byte_bpe_50k.tiktoken")).collect()
     pieces, sequences = collections.defaultdict(list), collections.defaultdict(list)
     for p in placed:
