@@ -386,18 +386,19 @@ def _both_logs_signed_in(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def account_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    return behaviour.account_features(_both_logs_signed_in(spark, base_dir))
+    """Behaviour features of all accounts, stored once because training reads them many times."""
+    features = behaviour.account_features(_both_logs_signed_in(spark, base_dir))
+    return write_and_reload(features, os.path.join(new_run_dir(spark, "account-features"), "features"))
 
 
 def bot_account_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     """Automated-behaviour score of every signed-in account, learnt from analyst verdicts."""
-    feats = account_features(spark, base_dir).cache()
-    return behaviour.score_accounts(feats, latest_review_labels(spark, base_dir))
+    return behaviour.score_accounts(account_features(spark, base_dir), latest_review_labels(spark, base_dir))
 
 
 def account_activity_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Behaviour clusters of signed-in accounts."""
-    return behaviour.cluster_accounts(account_features(spark, base_dir).cache())
+    return behaviour.cluster_accounts(account_features(spark, base_dir))
 
 
 # ---- synthetic data ----------------------------------------------------------------
