@@ -107,7 +107,8 @@ def score_accounts(features: DataFrame, labels: DataFrame, seed: int = 7, train_
     )
     model = pipeline.fit(data.filter("in_training"))
     scored = model.transform(data)
-    score = vector_to_array(F.col("probability"))[1]
+    # Sums of floating-point numbers depend on the order of tasks; rounding leaves equal scores equal.
+    score = F.round(vector_to_array(F.col("probability"))[1], 9)
     return scored.select(
         "account_id",
         score.alias("score"),

@@ -29,7 +29,7 @@ from clickwise.operators import (
     traffic,
     window_profiles,
 )
-from clickwise.plans import reports, upserts
+from clickwise.plans import publication, reports, upserts
 from clickwise.sources import click_log, synthetic, tables
 from clickwise.workspace import new_run_dir, write_and_reload
 
@@ -177,7 +177,7 @@ def count_report_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the all report and return its lines with their bucket folders."""
     all_dir, _, _, ckpt = _report_dirs(spark, "count-report")
     lines = reports.count_report_lines(write_and_reload(window_counts(spark, base_dir), ckpt))
-    reports.write_lines(lines, all_dir)
+    publication.publish(lines.select(F.lit("all").alias("report"), "*"), {"all": all_dir})
     return lines
 
 
@@ -185,8 +185,7 @@ def id_report_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the more and less reports and return their id lines with report name and bucket folder."""
     _, more_dir, less_dir, ckpt = _report_dirs(spark, "id-report")
     lines = reports.id_report_lines(write_and_reload(window_counts(spark, base_dir), ckpt))
-    for report, folder in (("more", more_dir), ("less", less_dir)):
-        reports.write_lines(lines.filter(F.col("report") == report).drop("report"), folder)
+    publication.publish(lines, {"more": more_dir, "less": less_dir})
     return lines
 
 
@@ -197,6 +196,16 @@ def read_report_folders(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.read_report_folders(spark, all_dir, more_dir, less_dir)
 
 
+def publish_activity_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish all reports twice, the second time without lines whose clock was wrong; lists what each version holds."""
+    *dirs, ckpt = _report_dirs(spark, "publication")
+    lines = tables.log_lines(spark, base_dir)
+    reports.activity_reports(lines, *dirs, os.path.join(ckpt, "first"))
+    faulty = clock_fault_lines(spark, base_dir).select("line_id")
+    reports.activity_reports(lines.join(faulty, "line_id", "left_anti"), *dirs, os.path.join(ckpt, "corrected"))
+    return publication.versions(spark, reports.report_folders(*dirs))
+
+
 # ---- traffic -------------------------------------------------------------------------
 
 def daily_active_accounts(spark: SparkSession, base_dir: str) -> DataFrame:

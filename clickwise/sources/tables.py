@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 LOG_LINES = "log_lines"
+RUSH_LINES = "rush_lines"
 CLICK_EVENTS = "click_events"
 PAGE_CATEGORIES = "page_categories"
 ACCOUNT_REVIEWS = "account_reviews"

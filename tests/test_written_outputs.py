@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickwise import queries as q
-from clickwise.plans import reports
+from clickwise.plans import publication, reports
 
 LOG = "line_id long, file_name string, received_at timestamp, line string"
 CLICK = '{"user.ip":"10.0.0.1","user.accountId":%s,"page":"/blog/1","host.timestamp":%d,"host":"h1","host.sequence":%d}'
@@ -34,14 +34,12 @@ def same(one, other):
 
 def test_report_lines_are_written(spark, small_log):
     lines = q.count_report_lines(spark, small_log)
-    stored = spark.read.text(os.path.join(written(spark, "count-report"), "all"))
-    assert lines.count() == 20 and same(lines, stored.select("bucket", "value"))
+    stored = publication.read_lines(spark, {"all": os.path.join(written(spark, "count-report"), "all")})
+    assert lines.count() == 20 and same(lines, stored.select("bucket", "line"))
 
     ids = q.id_report_lines(spark, small_log)
-    for report, account in (("more", "7"), ("less", "8")):
-        stored = spark.read.text(os.path.join(written(spark, "id-report"), report))
-        assert {r.value for r in stored.collect()} == {account}
-        assert same(ids.filter(F.col("report") == report).select("bucket", "line"), stored.select("bucket", "value"))
+    stored = publication.read_lines(spark, {r: os.path.join(written(spark, "id-report"), r) for r in ("more", "less")})
+    assert same(ids, stored) and {(r.report, r.line) for r in stored.collect()} == {("more", "7"), ("less", "8")}
 
 
 def test_revisions_reach_the_reports(spark, small_log):
