@@ -79,7 +79,7 @@ def test_replay_matches_loop(spark):
     valid = df.withColumn("event_time", F.timestamp_millis("event_ms"))
     got = {
         (r.line_id, int(r.window_end.timestamp() * 1000)): r.status
-        for r in lateness.replay_lateness(valid, DEFAULTS, watermark_every=3).collect()
+        for r in lateness.replay_lateness(valid, DEFAULTS, watermark_every=3, chunk_ids=40).collect()
     }
     expected = _loop_replay(lines, 3)
     assert got == expected
