@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwise.llm.buckets import different_bits, link_members, shared_buckets
@@ -35,7 +35,8 @@ MAX_DIFFERENT_BITS = 28
 in 32 of 64 bits on average, lines that are just MIN_SIMILARITY alike in 13."""
 
 _SAMPLES = [f"samples{i}" for i in range(SAMPLES // 2)]
-_SKETCH = ["simhash", *_SAMPLES]
+_COMPARED = ["simhash", "parity", "words"]
+_SKETCH = [*_COMPARED, *_SAMPLES]
 _FACTORS = mix(np.arange(1, SAMPLES * SAMPLE_WORDS + 1, dtype=np.uint64)) | np.uint64(1)
 _SHIFTS = np.array([0, 0, 0, 0, 1, 2], np.uint64)
 """By length in bytes: each step doubles a word's chance to be drawn, as short words say less about a line."""
@@ -124,6 +125,27 @@ def simhash(words: Words) -> np.ndarray:
     return out
 
 
+def word_parity(words: Words) -> np.ndarray:
+    """64 bits for each line, each set if an odd number of its words fall on it.
+
+    An inserted or deleted word changes one bit and a replaced one two at most. So two lines
+    whose bits differ in more places than that can't be a few edits apart.
+    """
+    out = np.zeros(len(words.first) - 1, np.uint64)
+    filled = np.flatnonzero(np.diff(words.first))
+    if len(filled):
+        bits = np.uint64(1) << (mix(words.hash + np.uint64(2)) & np.uint64(63))
+        out[filled] = np.bitwise_xor.reduceat(bits, words.first[filled])
+    return out
+
+
+def _may_be_alike() -> Column:
+    """Whether the lines x and y can still turn out to be MIN_SIMILARITY alike."""
+    allowed = F.floor(F.greatest("x.words", "y.words") * (1 - MIN_SIMILARITY) + 1e-9)
+    length = F.abs(F.col("x.words") - F.col("y.words")) <= allowed
+    return length & (different_bits(["parity"]) <= 2 * allowed) & (different_bits(["simhash"]) <= MAX_DIFFERENT_BITS)
+
+
 def _lines(documents: DataFrame) -> DataFrame:
     """One row for each different line of a document: doc_id, line, and its sketch (null for short lines)."""
 
@@ -133,7 +155,7 @@ def _lines(documents: DataFrame) -> DataFrame:
             for piece in pieces(batch.column("text")):
                 lines, first = split_lines(piece)
                 words = find_words(lines)
-                keys, sketch = line_keys(words), np.column_stack([simhash(words), word_samples(words)])
+                keys, sketch = line_keys(words), np.column_stack([simhash(words), word_parity(words), np.diff(words.first).astype(np.uint64), word_samples(words)])
                 row = np.repeat(np.arange(piece.rows), np.diff(first))
                 order = np.lexsort((keys, row))
                 new = np.ones(len(order), bool)
@@ -192,12 +214,11 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     sample = lambda i: F.shiftrightunsigned(F.col(_SAMPLES[i // 2]), 32 * (i % 2)).bitwiseAND(F.lit(0xFFFFFFFF))
     keys = F.array(*[sample(i) + F.lit(i << 32) for i in range(SAMPLES)])
     members = shared_buckets(distinct.filter("simhash is not null").select("id", F.explode(keys).alias("bucket")), folder)
-    details = distinct.select("id", "keeper", "simhash")
+    details = distinct.select("id", "keeper", *_COMPARED)
     details = store(details.join(members.select("id").distinct(), "id"), "details")
     wanted = details.groupBy(F.col("keeper").alias("doc_id")).agg(F.collect_set("id").alias("lines"))
     texts = store(_texts(documents.select("doc_id", "text"), wanted).dropDuplicates(["id"]), "texts")
-    alike = different_bits(["simhash"]) <= MAX_DIFFERENT_BITS
-    groups = link_members(members, details.select("id", "simhash"), alike, lambda pairs: _confirm(pairs, texts))
+    groups = link_members(members, details.select("id", *_COMPARED), _may_be_alike(), lambda pairs: _confirm(pairs, texts))
 
     linked = details.join(groups, details.id == groups.node).select("id", "keeper", "label")
     kept = linked.groupBy("label").agg(F.min(F.struct("keeper", "id")).alias("kept"), F.count(F.lit(1)).alias("lines"))
@@ -211,7 +232,8 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
 def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     """Keep one occurrence of each group of similar lines over all documents (doc_id, text).
 
-    The document with the smallest id keeps the line, where it comes first. All columns are kept;
+    The document with the smallest id keeps the line. If it has several similar ones, the one with
+    the smallest hash stays, and of equal ones the first. All columns are kept;
     `n_lines` and `n_removed` are added, or replaced if they exist. A null text stays null and a
     text without repeated lines stays as it is. Documents without an id, and rows that repeat an
     id, give up lines like others: rows with the same id count as one document.
