@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwise.llm.buckets import different_bits, link_members, shared_buckets
+from clickwise.llm.buckets import different_bits, link_members
 from clickwise.llm.text_arrays import Piece, Words, find_words, mix, pieces, powers
 from clickwise.workspace import new_run_dir, write_and_reload
 
@@ -146,8 +146,9 @@ def _may_be_alike() -> Column:
     return length & (different_bits(["parity"]) <= 2 * allowed) & (different_bits(["simhash"]) <= MAX_DIFFERENT_BITS)
 
 
-def _lines(documents: DataFrame) -> DataFrame:
-    """One row for each different line of a document: doc_id, line, and its sketch (null for short lines)."""
+def _lines(documents: DataFrame, sketched: bool = True) -> DataFrame:
+    """One row for each different line of a document: doc_id, line, and its sketch if asked for (null for short lines)."""
+    sketches = _SKETCH if sketched else []
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -155,7 +156,9 @@ def _lines(documents: DataFrame) -> DataFrame:
             for piece in pieces(batch.column("text")):
                 lines, first = split_lines(piece)
                 words = find_words(lines)
-                keys, sketch = line_keys(words), np.column_stack([simhash(words), word_parity(words), np.diff(words.first).astype(np.uint64), word_samples(words)])
+                keys, count = line_keys(words), np.diff(words.first)
+                if sketched:
+                    sketch = np.column_stack([simhash(words), word_parity(words), count.astype(np.uint64), word_samples(words)])
                 row = np.repeat(np.arange(piece.rows), np.diff(first))
                 order = np.lexsort((keys, row))
                 new = np.ones(len(order), bool)
@@ -165,14 +168,40 @@ def _lines(documents: DataFrame) -> DataFrame:
                     "doc_id": pa.array(ids[piece.first_row + row[chosen]], pa.int64()),
                     "line": pa.array(keys[chosen].view(np.int64)),
                 }
-                short = np.diff(words.first)[chosen] < MIN_WORDS
-                columns |= {c: pa.array(sketch[chosen, i].view(np.int64), mask=short) for i, c in enumerate(_SKETCH)}
+                short = count[chosen] < MIN_WORDS
+                columns |= {c: pa.array(sketch[chosen, i].view(np.int64), mask=short) for i, c in enumerate(sketches)}
                 yield pa.record_batch(columns)
 
-    schema = "doc_id long, line long, " + ", ".join(f"{c} long" for c in _SKETCH)
+    schema = ", ".join(f"{c} long" for c in ("doc_id", "line", *sketches))
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
 
 
+def _bucket_members(rows: DataFrame) -> DataFrame:
+    """Of rows (id, bucket), each pair once, those whose bucket holds several ids, with the smallest as `center`.
+
+    All rows are shuffled once and pass by in order, so that even a very large bucket needs no memory.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_bucket, center, told = None, 0, False
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            bucket, ids = (batch.column(c).to_numpy() for c in ("bucket", "id"))
+            new = np.append(bucket[0] != last_bucket, bucket[1:] != bucket[:-1])
+            first = np.maximum.accumulate(np.where(new, np.arange(len(ids)), -1))
+            centers = np.where(first < 0, center, ids[first])
+            other = ids != centers
+            # The center itself is told with the first other id of its bucket.
+            opens = other & (new | ~np.append(told, other[:-1]))
+            columns = [np.concatenate([x[opens], y[other]]) for x, y in ((bucket, bucket), (centers, ids), (centers, centers))]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["bucket", "id", "center"])
+            last_bucket, center, told = bucket[-1], centers[-1], bool(other[-1])
+
+    ordered = rows.select("bucket", "id").repartition("bucket").sortWithinPartitions("bucket", "id")
+    return ordered.mapInArrow(run, "bucket long, id long, center long")
+
+
 def _texts(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     """The wanted lines (doc_id, lines) with a character for each word, so that edits count words: id, codes."""
 
@@ -206,14 +235,14 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     """Lines that each document must give up because another one keeps them: doc_id, lines."""
     folder = new_run_dir(documents.sparkSession, "lines")
     store = lambda frame, name: write_and_reload(frame, os.path.join(folder, name))
-    rows = store(_lines(documents.filter("doc_id is not null")), "lines")
-    distinct = rows.groupBy(F.col("line").alias("id")).agg(
+    known = documents.filter("doc_id is not null")
+    distinct = _lines(known).groupBy(F.col("line").alias("id")).agg(
         F.min("doc_id").alias("keeper"), F.count(F.lit(1)).alias("n"), *[F.max(c).alias(c) for c in _SKETCH]
     )
     distinct = store(distinct, "distinct")
     sample = lambda i: F.shiftrightunsigned(F.col(_SAMPLES[i // 2]), 32 * (i % 2)).bitwiseAND(F.lit(0xFFFFFFFF))
     keys = F.array(*[sample(i) + F.lit(i << 32) for i in range(SAMPLES)])
-    members = shared_buckets(distinct.filter("simhash is not null").select("id", F.explode(keys).alias("bucket")), folder)
+    members = store(_bucket_members(distinct.filter("simhash is not null").select("id", F.explode(keys).alias("bucket"))), "members")
     details = distinct.select("id", "keeper", *_COMPARED)
     details = store(details.join(members.select("id").distinct(), "id"), "details")
     wanted = details.groupBy(F.col("keeper").alias("doc_id")).agg(F.collect_set("id").alias("lines"))
@@ -225,7 +254,8 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     fuzzy = linked.join(kept.filter("lines > 1"), "label").select("id", F.when(F.col("kept.id") == F.col("id"), F.col("keeper")).alias("keeps"))
     exact = distinct.filter("n > 1").join(fuzzy, "id", "left_anti").select("id", F.col("keeper").alias("keeps"))
     decided = store(exact.unionByName(fuzzy), "decided")
-    dropped = rows.select("doc_id", "line").join(decided, rows.line == decided.id).filter("not doc_id <=> keeps")
+    # Reading the texts again costs less than keeping every line of every document.
+    dropped = _lines(known, sketched=False).join(decided, F.col("line") == F.col("id")).filter("not doc_id <=> keeps")
     return dropped.groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
 
 
