@@ -3,6 +3,9 @@
 A unigram tokenizer cuts a text into the pieces with the highest total score. For a count it
 is enough to carry the best score and its number of pieces from character to character. An
 Aho-Corasick automaton lists all pieces that end at each character in one pass over the text.
+
+The pieces of a BPE model can serve as the vocabulary too, with its merge ranks as scores. The
+counts are then those of a unigram tokenizer with these pieces, not those of the BPE model.
 """
 
 from __future__ import annotations
