@@ -7,7 +7,7 @@ pipeline needs: validation and quarantine, de-duplication, delivery monitoring,
 lateness replay, traffic breakdowns, sketches and account-behaviour models.
 
 Every function takes and returns DataFrames (or runs a Spark job) so that Catalyst
-plans the work; nothing is collected to the driver.
+plans the work. Only small results reach the driver, such as totals, host names and models.
 """
 
 import sys

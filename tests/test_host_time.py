@@ -48,7 +48,7 @@ def log(spark):
         now = n * 4 * MINUTE
         clicks = [
             (host, rng.randrange(1, 4), max(0, now - lag - rng.choice([0, 0, 1, 2, 5, 11]) * MINUTE + rng.randrange(MINUTE)))
-            for host, lag in (("a", 0), ("b", 3 * MINUTE)) for _ in range(12)
+            for host, lag in (("a", 0), ("b", 3 * MINUTE)) for _ in range(20)
         ]
         batches.append(clicks + [("a", -1, now + MINUTE, "tick"), ("b", -1, now - 2 * MINUTE, "tick")])
     return write_batches(spark, batches, new_run_dir(spark, "scripted-log"))
