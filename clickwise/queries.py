@@ -233,6 +233,11 @@ def search_term_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return traffic.search_term_counts(valid_log(spark, base_dir))
 
 
+def search_success(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Searches of signed-in visitors and how many of them led to a product page, redelivered clicks counted once."""
+    return traffic.search_success(dedupe_log_clicks(spark, base_dir))
+
+
 def _signed_in_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     valid = valid_log(spark, base_dir)
     return valid.filter(F.col("account_id") != F.lit("-1"))

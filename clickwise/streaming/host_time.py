@@ -49,11 +49,13 @@ def folders(root: str) -> SimpleNamespace:
     return SimpleNamespace(**{name: os.path.join(root, name) for name in names})
 
 
-def _write(rows: DataFrame, folder: str, batch_id: int) -> None:
+def write_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
+    """Store what one micro-batch wrote; a repeated micro-batch replaces it."""
     rows.write.mode("overwrite").parquet(os.path.join(folder, f"batch_id={batch_id}"))
 
 
-def _read(spark: SparkSession, folder: str, batch_id: int, schema: str) -> DataFrame:
+def read_batch(spark: SparkSession, folder: str, batch_id: int, schema: str) -> DataFrame:
+    """What one micro-batch stored; before the first one, nothing."""
     if batch_id < 0:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(os.path.join(folder, f"batch_id={batch_id}"))
@@ -143,35 +145,35 @@ def start_host_time_counts(
             seen, F.count(F.lit(1)).alias("lines"), F.count_if("is_valid").alias("valid"), F.count_if("is_future").alias("future")
         ).persist()
         try:
-            _write(
+            write_batch(
                 parsed.filter(~F.col("is_valid") | F.col("is_future")).select(
                     "line_id", "file_name", "line", F.coalesce("reason", F.lit("future_time")).alias("reason")
                 ),
                 out.quarantine, batch_id,
             )
             clicks = parsed.filter(F.col("is_valid") & ~F.col("is_future"))
-            earlier = _read(spark, out.times, batch_id - 1, _TIMES)
+            earlier = read_batch(spark, out.times, batch_id - 1, _TIMES)
             reached = earlier.unionByName(host_times(clicks, settings, watermark_every)).groupBy("host").agg(F.max("time_ms").alias("time_ms"))
-            _write(reached, out.times, batch_id)
-            last = _read(spark, out.progress, batch_id - 1, _PROGRESS).first()
+            write_batch(reached, out.times, batch_id)
+            last = read_batch(spark, out.progress, batch_id - 1, _PROGRESS).first()
             before = last.stream_time_ms if last else _ALWAYS_OPEN
             # A slow host that is new to the stream can't open closed windows again.
-            now = max(before, _smallest_time(_read(spark, out.times, batch_id, _TIMES), hosts))
-            counted = count_micro_batch(clicks, _read(spark, out.state, batch_id - 1, _STATE), before, now, revise, settings)
+            now = max(before, _smallest_time(read_batch(spark, out.times, batch_id, _TIMES), hosts))
+            counted = count_micro_batch(clicks, read_batch(spark, out.state, batch_id - 1, _STATE), before, now, revise, settings)
             counted = counted.observe(late, F.coalesce(F.sum("dropped"), F.lit(0)).alias("dropped"), F.count_if("report").alias("reported")).persist()
             try:
-                _write(counted.filter("keep").select("account_id", "start_ms", "event_count", "reported", "emission"), out.state, batch_id)
+                write_batch(counted.filter("keep").select("account_id", "start_ms", "event_count", "reported", "emission"), out.state, batch_id)
                 start = F.timestamp_millis("start_ms").alias("window_start")
                 end = F.timestamp_millis(F.col("start_ms") + settings.window_ms).alias("window_end")
-                _write(counted.filter("dropped > 0").select("account_id", start, end, "dropped"), out.dropped, batch_id)
+                write_batch(counted.filter("dropped > 0").select("account_id", start, end, "dropped"), out.dropped, batch_id)
                 reported = counted.filter("report").select(
                     "account_id", start, end, "emission", "event_count", (F.col("event_count") >= settings.threshold).alias("is_active")
                 )
-                _write(reported, out.counts, batch_id)
+                write_batch(reported, out.counts, batch_id)
                 write_reports(reported.withColumn("batch_id", F.lit(batch_id)), out.all, out.more, out.less, extra=("batch_id",))
             finally:
                 counted.unpersist()
-            _write(spark.createDataFrame([(now, *seen.get.values(), *late.get.values())], _PROGRESS), out.progress, batch_id)
+            write_batch(spark.createDataFrame([(now, *seen.get.values(), *late.get.values())], _PROGRESS), out.progress, batch_id)
         finally:
             parsed.unpersist()
 
