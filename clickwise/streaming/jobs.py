@@ -9,6 +9,8 @@ replaces rather than duplicates: file sinks commit through their own log, and
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +29,27 @@ TYPED_SCHEMA = (
 )
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in RocksDB on the executors' disks instead of in memory.
+
+    A state store that the session names itself is left as it is, and a query that is restarted
+    keeps the one that it began with.
+    """
+    if spark.conf.get(STATE_STORE, None):
+        yield
+        return
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(STATE_STORE)
+
+
 def read_landing(spark: SparkSession, landing: str, schema: str, files_per_batch: int | None = 1) -> DataFrame:
     """A stream of the Parquet files arriving in ``landing`` (a folder or a glob), oldest first."""
     reader = spark.readStream.schema(schema)
@@ -99,13 +122,14 @@ def start_activity_reports(
             rows.unpersist()
 
     trigger = {"availableNow": True} if available_now else {"processingTime": "1 second"}
-    counts_query = (
-        settled.writeStream.outputMode("append")
-        .foreachBatch(publish)
-        .option("checkpointLocation", os.path.join(checkpoint, "counts"))
-        .trigger(**trigger)
-        .start()
-    )
+    with state_on_disk(spark):
+        counts_query = (
+            settled.writeStream.outputMode("append")
+            .foreachBatch(publish)
+            .option("checkpointLocation", os.path.join(checkpoint, "counts"))
+            .trigger(**trigger)
+            .start()
+        )
     future = F.col("event_ms") - F.unix_millis("received_at") > F.lit(settings.future_ms)
     set_aside = parsed.filter(~F.col("is_valid") | future).select(
         "line_id", "file_name", "line", F.coalesce(F.col("reason"), F.lit("future_time")).alias("reason")
@@ -136,11 +160,12 @@ def start_window_counts(
     """Write watermarked window counts of a valid-click stream to a Parquet file sink (exactly once)."""
     counted = stream_counts.watermarked_counts(clicks, delay_ms, settings)
     trigger = {"availableNow": True} if available_now else {"processingTime": "1 second"}
-    return (
-        counted.writeStream.format("parquet").outputMode("append")
-        .option("path", out_dir).option("checkpointLocation", checkpoint)
-        .trigger(**trigger).start()
-    )
+    with state_on_disk(spark):
+        return (
+            counted.writeStream.format("parquet").outputMode("append")
+            .option("path", out_dir).option("checkpointLocation", checkpoint)
+            .trigger(**trigger).start()
+        )
 
 
 def start_log_intake(spark: SparkSession, landing: str, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
