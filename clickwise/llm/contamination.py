@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwise.llm.text_arrays import find_words, pieces, shingle_hashes
+from clickwise.llm.text_arrays import find_words, map_batches, pieces, shingle_hashes, unused_name
 
 SEED_WORDS = 5
 MIN_COVERAGE = 0.8
@@ -109,13 +109,13 @@ def _leaks(hashes: np.ndarray, block: ItemBlock, min_coverage: float) -> list[di
     return found
 
 
-def mark_leaks(documents: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_COVERAGE) -> DataFrame:
-    """Add `leaks` to each document: the items of which it holds at least that share, with their coverage.
+def mark_leaks(documents: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_COVERAGE, column: str = "leaks") -> DataFrame:
+    """Add a column `leaks` to each document: the items of which it holds at least that share, with their coverage.
 
-    All other columns are kept; one named leaks is replaced. Null and empty texts leak nothing.
+    All other columns are kept; one with the same name as the new column is replaced. Null and empty texts leak nothing.
     Documents are neither shuffled nor split. One pass handles one block of items.
     """
-    documents = documents.drop("leaks").withColumn("leaks", F.array().cast(LEAKS))
+    documents = documents.drop(column).withColumn(column, F.array().cast(LEAKS))
     for block in item_blocks(benchmark):
         documents = _mark_block(documents, block, min_coverage)
     return documents
@@ -140,7 +140,7 @@ def _mark_block(documents: DataFrame, block: ItemBlock, min_coverage: float) ->
             kind = batch.schema.field(len(names) - 1).type
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(leaks, kind)], names)
 
-    return documents.mapInArrow(run, documents.schema)
+    return map_batches(documents, run, documents.schema)
 
 
 def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -152,5 +152,6 @@ def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that give away no benchmark item, with their columns unchanged."""
-    marked = mark_leaks(documents, benchmark).filter(F.size("leaks") == 0)
+    leaks = unused_name("leaks", documents.columns)
+    marked = mark_leaks(documents, benchmark, column=leaks).filter(F.size(leaks) == 0)
     return marked.select(*[F.col(f"`{c}`") for c in documents.columns])

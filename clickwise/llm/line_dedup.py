@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwise.llm.buckets import different_bits, link_members
-from clickwise.llm.text_arrays import Piece, Words, find_words, mix, pieces, powers
+from clickwise.llm.text_arrays import Piece, Words, find_words, map_batches, mix, pieces, powers
 from clickwise.workspace import new_run_dir, write_and_reload
 
 MIN_WORDS = 5
@@ -259,20 +259,20 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     return dropped.groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
 
 
-def drop_repeated_lines(documents: DataFrame) -> DataFrame:
+def drop_repeated_lines(documents: DataFrame, counts: tuple[str, str] = ("n_lines", "n_removed")) -> DataFrame:
     """Keep one occurrence of each group of similar lines over all documents (doc_id, text).
 
     The document with the smallest id keeps the line. If it has several similar ones, the one with
     the smallest hash stays, and of equal ones the first. All columns are kept;
-    `n_lines` and `n_removed` are added, or replaced if they exist. A null text stays null and a
+    the `counts` of lines and of removed lines are added, or replaced if they exist. A null text stays null and a
     text without repeated lines stays as it is. Documents without an id, and rows that repeat an
     id, give up lines like others: rows with the same id count as one document.
     """
-    documents = documents.drop("n_lines", "n_removed")
+    documents = documents.drop(*counts)
     dropped = repeated_lines(documents).withColumnsRenamed({"doc_id": "_dropped_from", "lines": "_dropped"})
     joined = documents.join(dropped, documents.doc_id == F.col("_dropped_from"), "left").drop("_dropped_from")
     names = documents.columns
-    schema = documents.select("*", F.lit(0).cast("long").alias("n_lines"), F.lit(0).cast("long").alias("n_removed")).schema
+    schema = documents.select("*", *[F.lit(0).cast("long").alias(c) for c in counts]).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         text_at = names.index("text")
@@ -299,7 +299,7 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
                 [*columns, pa.array(totals, pa.int64()), pa.array(removed, pa.int64())], schema.names
             )
 
-    return joined.mapInArrow(run, schema)
+    return map_batches(joined, run, schema)
 
 
 def documents_without_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwise.llm.text_arrays import Piece, find_words, pieces, shingle_hashes
+from clickwise.llm.text_arrays import Piece, find_words, map_batches, pieces, shingle_hashes, unused_name
 
 LABELLED_ROWS = 40_000
 """At most so many labelled documents are used to fit the weights; scoring covers every document."""
@@ -159,13 +159,13 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame, rows: int = LABEL
     return fit(features, found["quality"].to_numpy())
 
 
-def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
-    """Add `quality_score` (0 to 1, higher is better) to each document; null texts score as empty ones.
+def score_quality(documents: DataFrame, model: QualityModel, column: str = "quality_score") -> DataFrame:
+    """Add a column `quality_score` (0 to 1, higher is better) to each document; null texts score as empty ones.
 
-    All columns are kept; one named quality_score is replaced.
+    All columns are kept; one with the same name as the new column is replaced.
     """
-    documents = documents.drop("quality_score")
-    schema = documents.select("*", F.lit(0.0).alias("quality_score")).schema
+    documents = documents.drop(column)
+    schema = documents.select("*", F.lit(0.0).alias(column)).schema
     arrow_names = schema.names
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,7 +175,7 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns, scores], arrow_names)
 
     text_at = documents.columns.index("text")
-    return documents.mapInArrow(score, schema)
+    return map_batches(documents, score, schema)
 
 
 def held_out(remainder: int) -> F.Column:
@@ -204,5 +204,6 @@ def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def keep_good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents at or above the cut, with their columns unchanged."""
     model = fit_quality_model(documents, labels)
-    scored = score_quality(documents.select("*"), model)
-    return scored.filter(F.col("quality_score") >= CUT_SCORE).select(*[F.col(f"`{c}`") for c in documents.columns])
+    score = unused_name("quality_score", documents.columns)
+    scored = score_quality(documents, model, score)
+    return scored.filter(F.col(score) >= CUT_SCORE).select(*[F.col(f"`{c}`") for c in documents.columns])

@@ -7,12 +7,14 @@ same in every process, so they can be shuffled, joined and compared across tasks
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 PIECE_BYTES = 1 << 20
 """Documents are worked on in pieces of about this many bytes, so that arrays stay in the CPU cache."""
@@ -68,6 +70,19 @@ def pieces(column: pa.Array | pa.ChunkedArray, limit: int = PIECE_BYTES) -> Iter
         row = end
 
 
+def unused_name(wanted: str, columns: list[str]) -> str:
+    """A name for a new column that clashes with none of these, in whatever case they are written."""
+    taken = {c.lower() for c in columns}
+    while wanted.lower() in taken:
+        wanted += "_"
+    return wanted
+
+
+def map_batches(documents: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType) -> DataFrame:
+    """`mapInArrow` for columns of any name, also with dots. `run` must find its columns by their places."""
+    return documents.toDF(*[f"c{n}" for n in range(len(documents.columns))]).mapInArrow(run, schema)
+
+
 def mix(hashes: np.ndarray) -> np.ndarray:
     """Spread the information of 64-bit hashes over all their bits."""
     hashes = hashes ^ (hashes >> np.uint64(32))
