@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwise.llm import contamination, line_dedup, near_duplicates, packing, quality
+from clickwise.llm.text_arrays import unused_name
 from clickwise.workspace import new_run_dir, write_and_reload
 
 
@@ -22,11 +23,12 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def unique_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one occurrence of each repeated line, and drop documents that have nothing else to say."""
-    changed = line_dedup.drop_repeated_lines(docs)
-    changed = changed.filter((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
+    total, removed = (unused_name(c, docs.columns) for c in ("n_lines", "n_removed"))
+    changed = line_dedup.drop_repeated_lines(docs, (total, removed))
+    changed = changed.filter((F.col(removed) == 0) | F.col("text").rlike(r"\S"))
     if "n_chars" in docs.columns:
-        changed = changed.withColumn("n_chars", F.when(F.col("n_removed") == 0, F.col("n_chars")).otherwise(F.length("text")))
-    return changed.select(*docs.columns)
+        changed = changed.withColumn("n_chars", F.when(F.col(removed) == 0, F.col("n_chars")).otherwise(F.length("text")))
+    return changed.select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
