@@ -1,13 +1,13 @@
 """Score texts by a probabilistic suffix tree: a language model with contexts of variable length.
 
-The tree's root knows how often each token occurs. A context of one or two words becomes a
+The tree's root knows how often each token occurs. A context of one or more words becomes a
 state only if some token follows it far more often than the shorter context predicts, by a
 divergence test. A token is scored by the longest context before it that is a state. Each
 state keeps part of its probability for the next shorter context, so nothing has probability 0.
 
-Because of that, the log-probability of a text is a plain sum over its word sequences of length
-one to three: a token adds its own weight, and a longer sequence what it changes. Frequent
-sequences are looked up in each task; all others are joined.
+Because of that, the log-probability of a text is a plain sum over its word sequences, up to one
+word longer than the longest context: a token adds its own weight, and a longer sequence what it
+changes. Sequences with a fixed share of all tokens are looked up in each task, all others are joined.
 """
 
 from __future__ import annotations
@@ -30,8 +30,14 @@ MIN_GAIN = 12.0
 """A token needs a state of its own if that makes its occurrences more likely by this much (log-likelihood)."""
 
 DISCOUNT = 0.75
-HEAD_ROWS = 1_000_000
-"""Sequences looked up in each task: the most frequent ones, so many at most. The others are joined."""
+CONTEXT_WORDS = 2
+"""Words in the longest contexts. Each further word costs two more passes over the texts."""
+
+LOOKED_UP = 1_000_000
+"""A sequence that makes up at least one in so many tokens is looked up in each task, the others are joined.
+
+No more than this number of sequences of one length can be so frequent, however much the model reads.
+"""
 
 FILTER_BITS = 27
 """Size of the bit filters (as a power of two) that keep most sequences without a weight out of shuffles."""
@@ -135,48 +141,41 @@ def _add_states(grams: DataFrame, contexts: DataFrame, shorter: DataFrame, store
     return store(rows.select("key", "n", "p", F.when(F.col("own") > 0, F.col("change")).alias("change"))), states
 
 
-def train(documents: DataFrame) -> tuple[DataFrame, int, int]:
+def train(documents: DataFrame, context_words: int = CONTEXT_WORDS) -> tuple[DataFrame, int, int]:
     """Learn from the texts; returns weights (key, n, word, base, weight), the tokens read, and how many differ."""
     folder, made = new_run_dir(documents.sparkSession, "suffix-tree"), iter(range(1000))
     store = lambda frame: write_and_reload(frame, os.path.join(folder, f"{next(made):03d}"))
     words = store(_count(documents, 1).groupBy("key").agg(F.sum("n").alias("n")))
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     root = words.withColumn("p", F.log10((F.col("n") + 0.5) / (total + 0.5 * (distinct + 1))))
-    frequent = root.filter(F.col("n") >= MIN_COUNT)
-
-    pairs = store(_often(documents, 2, _bit_filter(frequent.select("key"))))
-    pair_rows, word_states = _add_states(pairs, frequent, frequent, store)
-    triples = store(_often(documents, 3, _bit_filter(pair_rows.select("key"))))
-    triple_rows, pair_states = _add_states(triples, pair_rows, pair_rows, store)
 
     none = F.lit(0.0)
-    as_context = word_states.union(pair_states).select("context", "rest").toDF("key", "rest")
     weights = root.select("key", "n", F.lit(True).alias("word"), F.col("p").alias("base"), F.col("p").alias("weight"))
-    for rows in (pair_rows, triple_rows):
+    as_context = documents.sparkSession.createDataFrame([], "key long, rest double")
+    rows = root.filter(F.col("n") >= MIN_COUNT)
+    for length in range(2, context_words + 2):
+        grams = store(_often(documents, length, _bit_filter(rows.select("key"))))
+        rows, states = _add_states(grams, rows, rows, store)
         weights = weights.union(rows.select("key", "n", F.lit(False), none, F.coalesce("change", none)))
+        as_context = as_context.union(states.select("context", "rest"))
     weights = weights.join(as_context, "key", "left").withColumn("weight", F.col("weight") + F.coalesce("rest", none))
     return store(weights.filter("word or weight != 0").drop("rest")), int(total), int(distinct)
 
 
-def score(documents: DataFrame, weights: DataFrame, total: int, distinct: int) -> DataFrame:
+def score(documents: DataFrame, weights: DataFrame, total: int, distinct: int, context_words: int = CONTEXT_WORDS) -> DataFrame:
     """Log10 probabilities of texts: doc_id, n_tokens, n_known, base_score (by the root alone), score.
 
+    `context_words` is that of the training; a smaller number leaves longer contexts out.
     A null text is empty, and an empty text is its end alone. Rows that repeat an id are scored separately.
     """
     spark = documents.sparkSession
     folder = new_run_dir(spark, "scores")
-    rank = F.floor(F.log2("n") * 8)
-    sizes, cut, held = weights.groupBy(rank.alias("rank")).count().orderBy(F.desc("rank")).collect(), 0, 0
-    for row in sizes:
-        held += row["count"]
-        if held > HEAD_ROWS:
-            cut = row["rank"] + 1
-            break
-    head = weights.filter(rank >= cut).select("key", "word", "base", "weight").toArrow()
+    frequent = F.col("n") * LOOKED_UP >= total
+    head = weights.filter(frequent).select("key", "base", "weight").toArrow()
     keys = head.column("key").to_numpy().view(np.uint64)
     order = np.argsort(keys)
     table = [keys[order], *(head.column(c).to_numpy()[order] for c in ("base", "weight"))]
-    tail = weights.filter(rank < cut)
+    tail = weights.filter(~frequent)
     unknown = float(np.log10(0.5 / (total + 0.5 * (distinct + 1))))
     longer = _bit_filter(weights.filter("not word").select("key"))
     shared = spark.sparkContext.broadcast((table, _bit_filter(tail.select("key")), longer))
@@ -185,9 +184,9 @@ def score(documents: DataFrame, weights: DataFrame, total: int, distinct: int) -
         (known, base, weight), rare, listed = shared.value
         for batch in batches:
             for piece in pieces(batch.column("text")):
-                tokens, row, keys, ends = _sequences(piece, 3)
+                tokens, row, keys, ends = _sequences(piece, context_words + 1)
                 sums, missing = np.zeros((3, piece.rows)), []
-                for length in range(3):
+                for length in range(context_words + 1):
                     key, at = keys[length], row[ends[length]]
                     if length:
                         chosen = _passes(listed, key)
