@@ -33,10 +33,11 @@ DISCOUNT = 0.75
 CONTEXT_WORDS = 2
 """Words in the longest contexts. Each further word costs two more passes over the texts."""
 
-LOOKED_UP = 1_000_000
+LOOKED_UP = 4_000_000
 """A sequence that makes up at least one in so many tokens is looked up in each task, the others are joined.
 
 No more than this number of sequences of one length can be so frequent, however much the model reads.
+With contexts of two words, a task thus never holds more than 300 MB of them.
 """
 
 FILTER_BITS = 27
