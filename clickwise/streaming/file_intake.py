@@ -53,6 +53,19 @@ def lines_of(parts: Iterator[bytes]) -> Iterator[list[bytes]]:
         yield [rest]
 
 
+def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at least READ_BYTES: many small files would cost more to hand over than to read."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= READ_BYTES:
+            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+            held, size = [], 0
+    if held:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+
+
 def _read_files(files: DataFrame) -> DataFrame:
     """The lines of files (file_name, delivery, content), and for each file a row without a line that says whether it is whole."""
 
@@ -74,7 +87,7 @@ def _read_files(files: DataFrame) -> DataFrame:
         columns = [pa.repeat(name, len(lines)), pa.repeat(delivery, len(lines)), pa.array(lines, pa.binary()), pa.repeat(whole, len(lines))]
         return pa.RecordBatch.from_arrays(columns, ["file_name", "delivery", "line", "whole"])
 
-    return files.mapInArrow(run, "file_name string, delivery string, line binary, whole boolean")
+    return files.mapInArrow(lambda batches: joined(run(batches)), "file_name string, delivery string, line binary, whole boolean")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
