@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickwise.functions.time import DAY_MS
 from clickwise.operators.activity import window_starts
-from clickwise.plans.reports import id_report_lines_with, write_lines
+from clickwise.plans.reports import id_report_lines, write_lines
 from clickwise.settings import DEFAULTS, ActivitySettings
 from clickwise.sources import click_log
 from clickwise.streaming.counts import not_future
@@ -94,8 +94,7 @@ def start_early_warnings(
                 "account_id", F.timestamp_millis("start_ms").alias("window_start"), end, "reached.line_id", "reached.received_at"
             )
             write_batch(reached, warnings, batch_id)
-            busy = reached.select("*", F.lit(True).alias("is_active"), F.lit(batch_id).alias("batch_id"))
-            write_lines(id_report_lines_with(busy, ("batch_id",)).drop("report"), more, ("bucket", "batch_id"))
+            write_lines(id_report_lines(reached.withColumn("is_active", F.lit(True))), more, batch_id)
         finally:
             counted.unpersist()
 

@@ -170,7 +170,7 @@ def start_host_time_counts(
                     "account_id", start, end, "emission", "event_count", (F.col("event_count") >= settings.threshold).alias("is_active")
                 )
                 write_batch(reported, out.counts, batch_id)
-                write_reports(reported.withColumn("batch_id", F.lit(batch_id)), out.all, out.more, out.less, extra=("batch_id",))
+                write_reports(reported, out.all, out.more, out.less, batch_id)
             finally:
                 counted.unpersist()
             write_batch(spark.createDataFrame([(now, *seen.get.values(), *late.get.values())], _PROGRESS), out.progress, batch_id)

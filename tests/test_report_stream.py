@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from clickwise.operators.activity import signed_in_clicks, window_counts
+from clickwise.plans.reports import write_reports
 from clickwise.sources.click_log import parse_clicks
 from clickwise.streaming import jobs
 
@@ -84,3 +85,14 @@ def test_state_is_kept_on_disk_unless_the_session_chooses(spark):
     with jobs.state_on_disk(spark):
         assert spark.conf.get(jobs.STATE_STORE) == jobs.ROCKSDB
     assert spark.conf.get(jobs.STATE_STORE, None) is None
+
+
+def test_a_repeated_micro_batch_leaves_no_minute_of_its_first_attempt(spark, scratch):
+    dirs = [os.path.join(scratch, name) for name in ("all", "more", "less")]
+    counts = spark.createDataFrame([("a", 1, 12), ("b", 2, 3), ("c", 3, 4)], "account_id string, minute long, event_count long")
+    counts = counts.select("*", F.timestamp_millis(START + F.col("minute") * MINUTE).alias("window_end"), (F.col("event_count") >= 10).alias("is_active"))
+    write_reports(counts, *dirs, batch_id=0)
+    write_reports(counts, *dirs, batch_id=1)
+    write_reports(counts.filter("minute != 3"), *dirs, batch_id=1)
+    found = [sorted((r.batch_id, r.value) for r in spark.read.text(folder).collect()) for folder in dirs]
+    assert found == [[(0, "(a,12)"), (0, "(b,3)"), (0, "(c,4)"), (1, "(a,12)"), (1, "(b,3)")], [(0, "a"), (1, "a")], [(0, "b"), (0, "c"), (1, "b")]]
