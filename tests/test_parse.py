@@ -56,6 +56,16 @@ def test_keys_case_insensitive_and_last_wins(spark):
     assert rows[3].account_id == "8" and rows[3].is_valid
 
 
+def test_usual_keys_with_a_later_spelling_or_in_another_order(spark):
+    again = (BASE % "5").replace("}", ',"PAGE":"/later"}')
+    swapped = (BASE % "5").replace('"page":"/blog/123"', '"host":"/blog/123"').replace('"host":"lb-7.example.com"', '"page":"lb-7.example.com"')
+    unknown = (BASE % "5").replace('"user.ip"', '"user.port"')
+    rows = _parse(spark, [again, swapped, unknown])
+    assert rows[0].page == "/later" and rows[0].host == "lb-7.example.com"
+    assert (rows[1].page, rows[1].host) == ("lb-7.example.com", "/blog/123")
+    assert rows[2].user_ip is None and rows[2].account_id == "5" and rows[2].host_sequence == 41
+
+
 def test_escaped_and_raw_utf8_decode_alike(spark):
     a = BASE.replace("/blog/123", "/search?q=gr\\u00f6\\u00dfe") % "1"
     b = BASE.replace("/blog/123", "/search?q=größe") % "1"
