@@ -7,12 +7,11 @@ gaps); the models are Spark ML pipelines, so training and scoring run on executo
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickwise.functions.text import page_kind
@@ -86,6 +85,19 @@ def _split(account: str, seed: int, train_share: float):
     return bucket < F.lit(int(train_share * 10_000))
 
 
+def _automated_probability(model: PipelineModel) -> Column:
+    """The fitted regression as a plain expression of the feature columns.
+
+    Scores then need no functions of Spark ML, whose converters can't always be sent to tasks.
+    """
+    _, scaler, regression = model.stages
+    margin = F.lit(float(regression.intercept))
+    for name, weight, mean, sd in zip(FEATURES, regression.coefficients, scaler.mean, scaler.std, strict=True):
+        if sd > 0:
+            margin += (F.col(name) - F.lit(float(mean))) * F.lit(float(weight / sd))
+    return 1 / (1 + F.exp(-margin))
+
+
 def score_accounts(features: DataFrame, labels: DataFrame, seed: int = 7, train_share: float = 0.8) -> DataFrame:
     """Train on a seeded ``train_share`` of labelled accounts and score every account.
 
@@ -106,10 +118,9 @@ def score_accounts(features: DataFrame, labels: DataFrame, seed: int = 7, train_
         ]
     )
     model = pipeline.fit(data.filter("in_training"))
-    scored = model.transform(data)
     # Sums of floating-point numbers depend on the order of tasks; rounding leaves equal scores equal.
-    score = F.round(vector_to_array(F.col("probability"))[1], 9)
-    return scored.select(
+    score = F.round(_automated_probability(model), 9)
+    return data.select(
         "account_id",
         score.alias("score"),
         (score >= 0.5).alias("is_automated"),

@@ -33,3 +33,8 @@ def test_held_out_accounts_are_told_apart(accounts):
     wins = sum((a > b) + (a == b) / 2 for a in machines for b in people)
     assert len(rows) == 160 and machines and wins / (len(machines) * len(people)) >= 0.85
     assert sorted(rows) == sorted(behaviour.score_accounts(features, verdicts).collect())
+
+
+def test_scores_need_no_user_defined_function(accounts):
+    plan = behaviour.score_accounts(*accounts)._jdf.queryExecution().optimizedPlan().toString()
+    assert "score" in plan and "UDF(" not in plan
