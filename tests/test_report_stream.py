@@ -87,6 +87,13 @@ def test_state_is_kept_on_disk_unless_the_session_chooses(spark):
     assert spark.conf.get(jobs.STATE_STORE, None) is None
 
 
+def test_micro_batches_store_changes_of_the_state_not_copies(spark, landing, scratch):
+    run(spark, landing, scratch)
+    state = os.path.join(scratch, "checkpoint", "counts", "state", "0", "0")
+    assert any(name.endswith(".changelog") for name in os.listdir(state))
+    assert spark.conf.get(jobs.CHANGELOG, None) is None
+
+
 def test_a_repeated_micro_batch_leaves_no_minute_of_its_first_attempt(spark, scratch):
     dirs = [os.path.join(scratch, name) for name in ("all", "more", "less")]
     counts = spark.createDataFrame([("a", 1, 12), ("b", 2, 3), ("c", 3, 4)], "account_id string, minute long, event_count long")
