@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickwise.functions.time import floor_to
+from clickwise.functions.time import HOUR_MS, floor_to
 from clickwise.operators.activity import window_starts
 from clickwise.settings import DEFAULTS, ActivitySettings
 
@@ -13,18 +13,26 @@ DELAYS = (1, 2, 5, 10, 30, 60)
 """Waiting times to compare, in minutes."""
 
 _SLOT_MS = 1000
+_CLICKS_PER_TASK = 100_000
 
 
 def newest_before(clicks: DataFrame) -> DataFrame:
     """Add ``newest_ms``: the largest event time of all clicks received earlier (ties by line id), null for the first.
 
     The log is never ordered as a whole. Clicks are ordered within the second of their receipt.
-    What came before that second is carried in from one row per second.
+    What came before that second is carried in from the earlier seconds of its hour and from one
+    row per earlier hour. The result has enough partitions that each click can be spread over its
+    windows and counted there in bounded memory.
     """
-    slots = clicks.withColumn("_slot", floor_to(F.unix_millis("received_at"), _SLOT_MS))
-    before = Window.orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
-    carried = slots.groupBy("_slot").agg(F.max("event_ms").alias("_top")).select("_slot", F.max("_top").over(before).alias("_carried"))
-    within = Window.partitionBy("_slot").orderBy("received_at", "line_id").rowsBetween(Window.unboundedPreceding, -1)
+    tasks = max(clicks.sparkSession.sparkContext.defaultParallelism, clicks.count() // _CLICKS_PER_TASK)
+    slots = clicks.withColumn("_slot", floor_to(F.unix_millis("received_at"), _SLOT_MS)).repartition(tasks, "_slot")
+    earlier = (Window.unboundedPreceding, -1)
+    tops = slots.groupBy("_slot").agg(F.max("event_ms").alias("_top")).withColumn("_hour", floor_to(F.col("_slot"), HOUR_MS))
+    hours = tops.groupBy("_hour").agg(F.max("_top").alias("_top"))
+    hours = hours.select("_hour", F.max("_top").over(Window.orderBy("_hour").rowsBetween(*earlier)).alias("_of_hours"))
+    of_hour = F.max("_top").over(Window.partitionBy("_hour").orderBy("_slot").rowsBetween(*earlier))
+    carried = tops.withColumn("_of_hour", of_hour).join(hours, "_hour").select("_slot", F.greatest("_of_hour", "_of_hours").alias("_carried"))
+    within = Window.partitionBy("_slot").orderBy("received_at", "line_id").rowsBetween(*earlier)
     ranked = slots.withColumn("_newest", F.max("event_ms").over(within)).join(carried, "_slot")
     return ranked.withColumn("newest_ms", F.greatest("_newest", "_carried")).drop("_slot", "_newest", "_carried")
 

@@ -35,6 +35,7 @@ _TIMES = "host string, time_ms long"
 _PROGRESS = "stream_time_ms long, lines long, valid long, future long, dropped long, reported long"
 _ALWAYS_OPEN = -(1 << 62)
 """Time of the stream before every expected host has one."""
+_ROWS_PER_FILE = 250_000
 
 
 def folders(root: str) -> SimpleNamespace:
@@ -54,6 +55,15 @@ def write_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
     rows.write.mode("overwrite").parquet(os.path.join(folder, f"batch_id={batch_id}"))
 
 
+def in_few_files(stored: DataFrame) -> DataFrame:
+    """Rows that are persisted, in about as many partitions as they fill files.
+
+    A shuffle leaves as many partitions as the session asks for, and each would become a file of
+    every output, however few rows it holds. Small micro-batches would spend their time on those.
+    """
+    return stored.coalesce(max(stored.sparkSession.sparkContext.defaultParallelism, stored.count() // _ROWS_PER_FILE))
+
+
 def read_batch(spark: SparkSession, folder: str, batch_id: int, schema: str) -> DataFrame:
     """What one micro-batch stored; before the first one, nothing."""
     if batch_id < 0:
@@ -162,11 +172,12 @@ def start_host_time_counts(
             counted = count_micro_batch(clicks, read_batch(spark, out.state, batch_id - 1, _STATE), before, now, revise, settings)
             counted = counted.observe(late, F.coalesce(F.sum("dropped"), F.lit(0)).alias("dropped"), F.count_if("report").alias("reported")).persist()
             try:
-                write_batch(counted.filter("keep").select("account_id", "start_ms", "event_count", "reported", "emission"), out.state, batch_id)
+                rows = in_few_files(counted)
+                write_batch(rows.filter("keep").select("account_id", "start_ms", "event_count", "reported", "emission"), out.state, batch_id)
                 start = F.timestamp_millis("start_ms").alias("window_start")
                 end = F.timestamp_millis(F.col("start_ms") + settings.window_ms).alias("window_end")
-                write_batch(counted.filter("dropped > 0").select("account_id", start, end, "dropped"), out.dropped, batch_id)
-                reported = counted.filter("report").select(
+                write_batch(rows.filter("dropped > 0").select("account_id", start, end, "dropped"), out.dropped, batch_id)
+                reported = rows.filter("report").select(
                     "account_id", start, end, "emission", "event_count", (F.col("event_count") >= settings.threshold).alias("is_active")
                 )
                 write_batch(reported, out.counts, batch_id)

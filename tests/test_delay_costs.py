@@ -54,3 +54,11 @@ def test_costs_match_a_loop(spark):
 def test_no_clicks_cost_nothing(spark):
     found = delay_costs.stream_delay_costs(_clicks(spark, [])).collect()
     assert [tuple(r) for r in found] == [(d, 0, 0, 0, 0) for d in delay_costs.DELAYS]
+
+
+def test_a_long_log_is_spread_over_more_tasks(spark):
+    ids = F.col("id")
+    clicks = spark.range(1_000_000).select(ids.alias("line_id"), ids.alias("event_ms"), F.timestamp_millis(ids * 100).alias("received_at"))
+    newest = delay_costs.newest_before(clicks)
+    assert newest.rdd.getNumPartitions() >= 10
+    assert newest.filter(F.col("newest_ms").eqNullSafe(F.nullif(F.col("line_id") - 1, F.lit(-1)))).count() == 1_000_000

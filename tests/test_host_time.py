@@ -110,3 +110,10 @@ def test_a_lagging_host_loses_nothing_and_a_silent_one_holds_windows_open(spark,
     silent = os.path.join(scratch, "silent")
     host_time.start_host_time_counts(spark, landing, silent, revise=False, hosts=["a", "b", "c"], files_per_batch=None).awaitTermination()
     assert host_time.read_settled(spark, silent).isEmpty()
+
+
+def test_a_small_micro_batch_writes_few_files(spark, log, scratch):
+    host_time.start_host_time_counts(spark, log, scratch, revise=True, files_per_batch=None).awaitTermination()
+    for folder in (host_time.folders(scratch).state, host_time.folders(scratch).counts):
+        files = [name for name in os.listdir(os.path.join(folder, "batch_id=0")) if name.endswith(".parquet")]
+        assert 0 < len(files) <= spark.sparkContext.defaultParallelism
